@@ -63,9 +63,15 @@ def fit_seeded(
     key: str = "pid",
     vec: str = "metric_data",
     rounds: int = ROUNDS,
+    weight: str | None = None,
 ) -> dict[int, list[list[float]]]:
-    """Fit seeded k-means for every k in ``ks``; returns the final centres per k."""
-    pts = vectors.select(key, vec).persist()
+    """Fit seeded k-means for every k in ``ks``; returns the final centres per k.
+
+    With ``weight``, each row counts with that weight in the centre means (used
+    to merge weighted summaries instead of raw points).
+    """
+    w = F.col(weight) if weight else F.lit(1.0)
+    pts = vectors.select(key, vec, w.alias("_w")).persist()
     try:
         n = pts.count()
         if n == 0:
@@ -75,12 +81,13 @@ def fit_seeded(
         centres = {k: [list(c) for c in seeds[: min(k, n)]] for k in ks}
         for _ in range(rounds):
             labelled = pts.select(
-                F.col(vec).alias("_v"),
+                F.col(vec).alias("_v"), "_w",
                 F.explode(F.array(*[
                     F.struct(F.lit(k).alias("k"), assign(F.col(vec), centres[k], dim).alias("c"))
                     for k in ks])).alias("_kc"))
             means = labelled.groupBy(F.col("_kc.k").alias("k"), F.col("_kc.c").alias("c")).agg(
-                *[F.round(F.avg(F.col("_v")[i]), DECIMALS).alias(f"m{i}") for i in range(dim)])
+                *[F.round(F.sum(F.col("_v")[i] * F.col("_w")) / F.sum("_w"), DECIMALS).alias(f"m{i}")
+                  for i in range(dim)])
             for row in means.collect():
                 centres[row["k"]][row["c"]] = [row[f"m{i}"] for i in range(dim)]
         return centres

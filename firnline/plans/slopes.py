@@ -141,3 +141,23 @@ def recommendation_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return recs.join(attrs, "pid").select(
         "persona_guid", "rank", "pid", "name", "difficulty", "slope_type", "region_id", "length",
         "height_difference", "duration", "distance")
+
+
+def delete_user_history(spark: SparkSession, base_dir: str,
+                        users: list[str] | None = None) -> DataFrame:
+    """Remove users from the activity data and from every stored per-user result.
+
+    Writes a new version of the activity table without the listed users (exact
+    match) and new versions of the stored seen-slope, recommendation and report
+    tables when they exist. The input tables are never rewritten.
+    """
+    users = list(users or [])
+    gone = spark.createDataFrame([(u,) for u in users], "persona_guid string")
+    inp = SlopeInputs(spark, base_dir)
+    kept = inp.activity.join(F.broadcast(gone), "persona_guid", "left_anti").select(
+        *activity_source.ACTIVITY_COLUMNS)
+    for table in ("centroid_recommendations", "recommendation_report", "seen_items"):
+        current = storage.read_current(spark, table)
+        if current is not None:
+            storage.publish(current.join(F.broadcast(gone), "persona_guid", "left_anti"), table)
+    return storage.publish(kept, "activity")
