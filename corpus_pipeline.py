@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from firnline.llm import decontamination, line_dedup, mixing, perplexity, simhash
 from firnline.sources.tables import read_table
+from firnline.storage import publish
 
 
 def reject_unlikely_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder, storing each stage's documents for the next."""
     docs = read_table(spark, base_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, base_dir)
-    return docs
+    for name, stage in STAGES[:-1]:
+        docs = publish(stage(spark, docs, base_dir), "corpus_after_" + name.replace(" ", "_").replace("-", "_"))
+    return STAGES[-1][1](spark, docs, base_dir)

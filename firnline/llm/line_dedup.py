@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.llm.text_arrays import without
+from firnline.storage import checkpoint_dir
 
 _SPACE = " \t\n\u000b\f\r"
 
@@ -35,6 +36,7 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3
     one document, the smallest. Columns called ``n_lines`` or ``n_dropped``
     are replaced; other columns pass unchanged.
     """
+    checkpoint_dir(docs.sparkSession)
     docs = without(docs, ["n_lines", "n_dropped"])
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     id_key = F.struct(F.col(doc_id))
@@ -43,8 +45,9 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3
     lines = lines.withColumn("_line", _key(F.col("_line"))).where(F.length("_line") >= min_chars)
     lines = lines.select("_doc", "_row", "_at", F.xxhash64("_line").alias("_h1"), F.xxhash64(F.lit(1), "_line").alias("_h2"))
     held = lines.groupBy("_h1", "_h2", "_doc").agg(F.lit(1).alias("_one"))
+    # Stored, so that the join below reads both sides from plain shuffles and Spark can split a frequent line.
     shared = (held.groupBy("_h1", "_h2").agg(F.count("_one").alias("_docs"), F.max("_doc").alias("_keeper"))
-              .where(F.col("_docs") >= min_docs).drop("_docs"))
+              .where(F.col("_docs") >= min_docs).drop("_docs").checkpoint())
     gone = (lines.join(shared, ["_h1", "_h2"]).where(~F.col("_doc").eqNullSafe(F.col("_keeper")))
             .groupBy("_doc", "_row").agg(F.collect_set("_at").alias("_gone")))
     joined = docs.withColumns({"_doc": id_key, "_row": row_key}).join(gone, ["_doc", "_row"], "left")

@@ -128,11 +128,13 @@ def drop_repeated_passages(docs: DataFrame, *, length: int = 35, text: str = "te
     docs = docs.withColumn(text, F.col(text).cast("string")).withColumn("_key", F.xxhash64(doc_id, text))
     factors = _factors(docs.select(F.col(text).alias("text"), F.col("_key").alias("key")), length)
     seeds = factors.groupBy("seed").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    seeds = seeds.where("n > 1").select("seed", (F.col("low") != F.col("high")).alias("boundary"))
+    # Stored, so that the join below reads both sides from plain shuffles and Spark can split a frequent seed.
+    seeds = seeds.where("n > 1").select("seed", (F.col("low") != F.col("high")).alias("boundary")).checkpoint()
     found = factors.join(seeds, "seed").checkpoint()
 
     kinds = found.groupBy("seed", "content").agg(
         F.count("*").alias("n"), F.max("boundary").alias("boundary"), F.min(F.struct("key", "place")).alias("example"))
+    kinds = kinds.where("n > 1 OR boundary").checkpoint()
     copied = found.join(kinds.where("n > 1").select("seed", "content"), ["seed", "content"]).select("key", "place")
     examples = kinds.where("boundary").select("example.*").groupBy(F.col("key").alias("_key"))
     passages = _passages(docs.join(examples.agg(F.collect_set("place").alias("_places")), "_key"), text, length)
