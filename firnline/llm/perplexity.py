@@ -134,7 +134,8 @@ def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, tex
     docs = without(docs, added)
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in added]
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good"))
-    trusted = docs.join(good, F.col(doc_id) == F.col("_good"), "left_semi")
+    # A merge join at every size: the labels grow with the corpus and must not be broadcast.
+    trusted = docs.join(good.hint("merge"), F.col(doc_id) == F.col("_good"), "left_semi")
     bits = learn_model(trusted, text=text)
     scored = add_perplexity(docs.select(F.col(doc_id).alias("_id"), _language(lang).alias("_lang"), F.col(text).alias("_written")),
                             bits, text="_written", keep=["_id", "_lang"])
