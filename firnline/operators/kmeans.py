@@ -3,13 +3,18 @@
 Initial centres are the vectors of the k items with the smallest keys; every
 round assigns each item to its nearest centre (ties to the lower cluster id)
 and moves each centre to the mean of its items rounded to 9 decimals; a centre
-without items stays put. Each round is one distributed aggregation; only the
+without items stays put. In each round, tasks add up their items' vectors per
+centre and one small aggregation adds up the tasks; only the
 centres (k x dim numbers per k) travel to the driver, and several k values are
 fitted together in the same pass over the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +26,9 @@ DECIMALS = 9
 
 
 def assign(vec: Column, centres: list[list[float]], dim: int) -> Column:
-    """Cluster id of the nearest centre; equal distances go to the lower id."""
-    if len(centres) == 1:
-        return F.lit(0)
+    """Cluster id of the nearest centre; equal distances go to the lower id; null without centres."""
+    if len(centres) < 2:
+        return F.lit(0) if centres else F.lit(None).cast("int")
     cands = [
         F.struct(squared_l2(vec, F.array(*[F.lit(float(x)) for x in c]), dim).alias("d"),
                  F.lit(i).alias("c"))
@@ -32,27 +37,24 @@ def assign(vec: Column, centres: list[list[float]], dim: int) -> Column:
     return F.least(*cands)["c"]
 
 
-_FITTED: dict = {}
-
-
-def fit_seeded_cached(vectors: DataFrame, ks: list[int], dim: int, source: str,
-                      **kwargs) -> dict[int, list[list[float]]]:
-    """``fit_seeded`` memoised per input file version within this process.
+def _partial_sums(centres: dict[int, list[list[float]]], dim: int):
+    """Sum the vectors nearest to each centre, once per task and k; distances add up in column order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros((len(cs), dim + 1)) for k, cs in centres.items()}
+        for batch in batches:
+            vectors = batch.column(0).flatten().to_numpy().reshape(-1, dim)
+            weights = batch.column(1).to_numpy()
+            weighted = np.column_stack([vectors * weights[:, None], weights])
+            for k, cs in centres.items():
+                distance = np.zeros((len(vectors), len(cs)))
+                for j, place in enumerate(np.array(cs).T):
+                    distance += (vectors[:, j, None] - place) ** 2
+                np.add.at(sums[k], distance.argmin(axis=1), weighted)
+        rows = [(k, c, *row) for k, total in sums.items() for c, row in enumerate(total.tolist()) if row[-1]]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["k", "c", *(f"m{i}" for i in range(dim)), "w"])
 
-    ``source`` names the input (a path); its size and modification time are
-    part of the key, so a changed input is fitted again.
-    """
-    import os
-
-    try:
-        st = os.stat(source)
-        stamp = (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return fit_seeded(vectors, ks, dim, **kwargs)
-    key = (os.path.realpath(source), stamp, tuple(ks), dim, tuple(sorted(kwargs.items())))
-    if key not in _FITTED:
-        _FITTED[key] = fit_seeded(vectors, ks, dim, **kwargs)
-    return {k: [list(c) for c in cs] for k, cs in _FITTED[key].items()}
+    return run
 
 
 def fit_seeded(
@@ -80,14 +82,10 @@ def fit_seeded(
         seeds = [list(r[vec]) for r in pts.orderBy(key).limit(kmax).collect()]
         centres = {k: [list(c) for c in seeds[: min(k, n)]] for k in ks}
         for _ in range(rounds):
-            labelled = pts.select(
-                F.col(vec).alias("_v"), "_w",
-                F.explode(F.array(*[
-                    F.struct(F.lit(k).alias("k"), assign(F.col(vec), centres[k], dim).alias("c"))
-                    for k in ks])).alias("_kc"))
-            means = labelled.groupBy(F.col("_kc.k").alias("k"), F.col("_kc.c").alias("c")).agg(
-                *[F.round(F.sum(F.col("_v")[i] * F.col("_w")) / F.sum("_w"), DECIMALS).alias(f"m{i}")
-                  for i in range(dim)])
+            schema = "k bigint, c bigint, " + ", ".join(f"m{i} double" for i in range(dim)) + ", w double"
+            sums = pts.select(vec, "_w").mapInArrow(_partial_sums(centres, dim), schema)
+            means = sums.groupBy("k", "c").agg(
+                *[F.round(F.sum(f"m{i}") / F.sum("w"), DECIMALS).alias(f"m{i}") for i in range(dim)])
             for row in means.collect():
                 centres[row["k"]][row["c"]] = [row[f"m{i}"] for i in range(dim)]
         return centres

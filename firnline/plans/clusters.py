@@ -32,8 +32,7 @@ class ClusterInputs(SlopeInputs):
 
     @cached_property
     def centres(self) -> list[list[float]]:
-        source = f"{self.base_dir.rstrip('/')}/catalog_docs.parquet"
-        return kmeans.fit_seeded_cached(self.vectors, [self.k], DIM, source)[self.k]
+        return kmeans.fit_seeded(self.vectors, [self.k], DIM)[self.k]
 
     @cached_property
     def labels(self) -> DataFrame:

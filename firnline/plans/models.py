@@ -36,10 +36,7 @@ def _vectors(spark, base_dir) -> DataFrame:
 
 def _grid_fit(spark, base_dir, ks=GRID):
     vec = _vectors(spark, base_dir)
-    n = vec.count()
-    ks = sorted({max(1, min(k, n)) for k in ks}) if n else ks
-    source = f"{base_dir.rstrip('/')}/catalog_docs.parquet"
-    return vec, kmeans.fit_seeded_cached(vec, ks, DIM, source)
+    return vec, kmeans.fit_seeded(vec, ks, DIM)
 
 
 def kmeans_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:

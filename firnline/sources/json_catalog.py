@@ -29,7 +29,12 @@ SLOPE_REQUIRED = ["start", "end", "duration", "height_difference", "length", "di
 
 
 def _get(v: str, path: str, typ: str) -> Column:
-    return F.variant_get(F.col(v), path, typ)
+    """Read a field as ``typ``; one that is not of that type, or a fraction for a whole number, fails."""
+    if typ not in ("int", "bigint"):
+        return F.variant_get(F.col(v), path, typ)
+    number = F.variant_get(F.col(v), path, "decimal(38,9)")
+    fault = F.raise_error(F.concat(F.lit(f"{path} is not a whole number: "), number.cast("string")))
+    return F.when(number != F.floor(number), fault.cast(typ)).otherwise(number.cast(typ))
 
 
 def _items(docs: DataFrame, name: str) -> DataFrame:

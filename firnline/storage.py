@@ -1,9 +1,9 @@
 """Where jobs keep what they write, and how a new table version is published.
 
 Jobs never overwrite their input. Each write goes to a fresh version folder
-under ``<root>/<table>/``; the version becomes current only after Spark's job
-commit succeeded, by writing a small pointer file. Readers resolve the pointer,
-so a reader sees either the old or the new version, never a half-written one.
+under ``<root>/<table>/``. The newest version with Spark's ``_SUCCESS`` mark,
+which is created last, is the current one. A reader therefore sees either the
+old or the new version, whole, and a write that stops half-way changes nothing.
 
 The root is read from the session: ``firnline.storage.dir`` if set, else a
 ``firnline`` folder under ``spark.checkpoint.dir`` (the shared folder a
@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_CONF = "firnline.storage.dir"
-_POINTER = "_CURRENT"
+_COMMITTED = "_SUCCESS"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -68,27 +68,10 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so that it appears at ``path`` in one rename."""
-    jvm, fs, target = _hadoop_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, target = _hadoop_fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised, not taken for a no."""
+    _, fs, target = _hadoop_fs(spark, path)
+    return bool(fs.exists(target))
 
 
 def table_dir(spark: SparkSession, name: str) -> str:
@@ -118,16 +101,17 @@ def publish(
     elif partitions:
         out = out.repartition(partitions)
     out.write.parquet(path)
-    _write_text(spark, f"{table_dir(spark, name)}/{_POINTER}", version)
     return spark.read.parquet(path)
 
 
 def current_path(spark: SparkSession, name: str) -> str | None:
     """Return the folder of the current version of ``name``, if any."""
-    version = _read_text(spark, f"{table_dir(spark, name)}/{_POINTER}")
-    if not version:
+    _, fs, folder = _hadoop_fs(spark, table_dir(spark, name))
+    if not fs.exists(folder):
         return None
-    return f"{table_dir(spark, name)}/{version.strip()}"
+    versions = sorted((status.getPath().getName() for status in fs.listStatus(folder)), reverse=True)
+    paths = (f"{table_dir(spark, name)}/{version}" for version in versions)
+    return next((path for path in paths if exists(spark, f"{path}/{_COMMITTED}")), None)
 
 
 def read_current(spark: SparkSession, name: str) -> DataFrame | None:

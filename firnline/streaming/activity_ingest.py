@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firnline import storage
 from firnline.sources.activity import split_uploads
 
 UPLOAD_SCHEMA = T.StructType([
@@ -38,11 +39,9 @@ def _epoch_path(root: str, table: str, epoch: int) -> str:
 
 
 def _earlier_ids(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    try:
-        ids = spark.read.parquet(f"{root}/uploads")
-    except Exception:
+    if not storage.exists(spark, f"{root}/uploads"):
         return None
-    return ids.where(F.col("epoch") < F.lit(epoch)).select("batch_id")
+    return spark.read.parquet(f"{root}/uploads").where(F.col("epoch") < F.lit(epoch)).select("batch_id")
 
 
 def process_micro_batch(batch: DataFrame, epoch: int, root: str) -> None:

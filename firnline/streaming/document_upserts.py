@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firnline import storage
 from firnline.operators import chunking
 from firnline.sources.documents import DOC_COLUMNS, latest_versions
 
@@ -35,11 +36,9 @@ def _bucket(col: str = "id") -> F.Column:
 
 
 def _read(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    if not storage.exists(spark, path):
         return None
-    return df.where(F.col("bucket").isin(buckets))
+    return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
 
 
 def process_micro_batch(batch: DataFrame, epoch: int, root: str,
@@ -64,11 +63,9 @@ def process_micro_batch(batch: DataFrame, epoch: int, root: str,
         kept = index.join(changed.select("id"), "id", "left_anti")
     fresh = chunking.chunk_documents(changed, size, keep=["digest", "bucket"])
     new_index = fresh if kept is None else kept.unionByName(fresh)
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    spark.conf.set(conf, "dynamic")
-    (merged.drop("digest").write.mode("overwrite").partitionBy("bucket")
-     .parquet(f"{root}/collection"))
-    new_index.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/chunks")
+    for table, rows in (("collection", merged.drop("digest")), ("chunks", new_index)):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+         .parquet(f"{root}/{table}"))
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
