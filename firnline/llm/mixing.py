@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.llm.text_arrays import without
+from firnline.storage import checkpoint_dir
 
 
 def _uniform(*keys: Column) -> Column:
@@ -52,6 +53,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     sources of empty texts have a rate too. Columns called ``copy`` or
     ``shuffle_key`` are replaced.
     """
+    checkpoint_dir(docs.sparkSession)
     docs = without(docs, ["copy", "shuffle_key"])
     key = F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit(""))
     sized = docs.select(key.alias("_source"), F.greatest(F.coalesce(F.length(text), F.lit(0)), F.lit(1)).alias("n"))
@@ -67,7 +69,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     rates = sizes.crossJoin(F.broadcast(whole)).select("_source", rate.alias("rate"))
     drawn = _uniform(F.lit(seed), F.lit("copies"), F.col(doc_id), F.col(text))
     copies = F.size(F.filter("_steps", lambda p: p <= F.col("_drawn")))
-    out = (docs.withColumns({"_source": key, "_drawn": drawn}).join(poisson_steps(rates, "_source"), "_source")
+    # Stored, so that Spark knows its size when it joins: one row for each source, however large the source.
+    steps = poisson_steps(rates, "_source").checkpoint()
+    out = (docs.withColumns({"_source": key, "_drawn": drawn}).join(steps, "_source")
            .withColumn("_copies", copies).where("_copies > 0")
            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
            .withColumn("shuffle_key", F.xxhash64(F.lit(seed), F.lit("order"), doc_id, "copy")))

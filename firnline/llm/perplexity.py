@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.llm.text_arrays import map_text, slices, utf8, without
+from firnline.storage import checkpoint_dir
 
 ORDER = 4
 SYMBOLS = 32
@@ -131,6 +132,7 @@ def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, tex
     columns with the new names are replaced.
     """
     added = ["perplexity", "threshold", "kept"]
+    checkpoint_dir(docs.sparkSession)
     docs = without(docs, added)
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in added]
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good"))
@@ -140,7 +142,8 @@ def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, tex
     scored = add_perplexity(docs.select(F.col(doc_id).alias("_id"), _language(lang).alias("_lang"), F.col(text).alias("_written")),
                             bits, text="_written", keep=["_id", "_lang"])
     held = scored.join(good, F.col("_id") == F.col("_good"), "left_semi")
-    limits = held.groupBy("_lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("_own"))
+    # Stored, so that Spark knows its size when it joins: one row for each language, however large the language.
+    limits = held.groupBy("_lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("_own")).checkpoint()
     overall = held.agg(F.percentile_approx("perplexity", quantile, 10_000).alias("_all")).first()[0]
     out = add_perplexity(docs.withColumn("_lang", _language(lang)), bits, text=text, keep=[*kept, "_lang"])
     threshold = F.coalesce(F.col("_own"), F.lit(overall).cast("double"))
