@@ -1,14 +1,14 @@
 """Quality classifier: perplexity under a Kneser-Ney n-gram model of trusted text.
 
-The model predicts each symbol of a text from the three before it. Bytes fall
-into 32 symbols (letters a-z, and one symbol each for capitals, digits,
-non-ASCII characters, white space, full stops and commas, and all other
-signs), so there can be at most 32^4 different n-grams whatever the corpus, and
-the finished table is safe to broadcast. Tasks count the n-grams of the trusted
-text that they hold; the counts are added up per n-gram across the cluster.
-Interpolated modified Kneser-Ney smoothing gives the probabilities. A document
-is rejected if its perplexity lies above a high quantile of trusted documents
-in its language.
+The model predicts each byte of a text from the four before it. Its counts can
+be as many as the corpus has different n-grams, so no task holds them all. Texts
+are dealt into blocks of bounded size. Each block lists its different n-grams,
+with how often they stand in its trusted texts. Added up per n-gram across the
+cluster, these are the model's counts; joins by n-gram, context and ending turn
+them into interpolated modified Kneser-Ney probabilities, which travel back to
+the blocks that hold the n-gram. There every text is scored. A document is
+rejected if its perplexity lies above a high quantile of trusted documents in
+its language.
 """
 
 from __future__ import annotations
@@ -17,118 +17,155 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from firnline.llm.text_arrays import map_text, slices, utf8, without
+from firnline.llm.text_arrays import slices, utf8, without
 from firnline.storage import checkpoint_dir
 
-ORDER = 4
-SYMBOLS = 32
+ORDER = 5
+BLOCK_CHARS = 32_000_000
 
 
-def _symbol(byte: int) -> int:
-    char = chr(byte)
-    if "a" <= char <= "z":
-        return byte - ord("a")
-    groups = (byte >= 0x80, "A" <= char <= "Z", char.isdigit(), char.isspace(), char in ".,")
-    return 26 + (groups.index(True) if True in groups else 5)
-
-
-_SYMBOL = np.array([_symbol(b) for b in range(256)], np.int32)
-
-
-def _ngrams(data: np.ndarray) -> np.ndarray:
-    """Return the number of the n-gram that starts at each byte but the last few."""
-    symbols = _SYMBOL[data]
+def _ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return every n-gram inside a text as a number, and the row of that text."""
+    data, offsets = utf8(column)
+    row = np.repeat(np.arange(len(column)), np.diff(offsets))
     count = max(0, len(data) - ORDER + 1)
-    number = np.zeros(count, np.int32)
+    ngram = np.zeros(count, np.int64)
     for place in range(ORDER):
-        number = number * SYMBOLS + symbols[place:place + count]
-    return number
-
-
-def smooth(counts: np.ndarray) -> np.ndarray:
-    """Turn counts (one axis for each place) into probabilities of the last symbol given those before.
-
-    Below the full length, an n-gram counts the different symbols seen before
-    it. Discounts for counts of one, two and more follow from how many n-grams
-    were seen one to four times; where these are too few, 0.5, 1 and 1.5 hold.
+        ngram = ngram * 256 + data[place:place + count]
+    inside = row[:count] == row[ORDER - 1:]
+    return ngram[inside], row[:count][inside]
+
+
+def _pieces(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    at = texts.column_names.index("_written")
+    for batch in texts.to_batches():
+        yield from slices(batch, at)
+
+
+def _count(texts: pa.Table, trusted: pa.Table) -> pa.Table:
+    """List the n-grams of a block and count them in its trusted texts."""
+    ngrams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for piece in _pieces(texts):
+        good = pc.is_in(piece.column("_id"), trusted["_id"].combine_chunks()).to_numpy(zero_copy_only=False)
+        found, row = _ngrams(piece.column("_written"))
+        learnt, n = np.unique(found[good[row]], return_counts=True)
+        merged = np.union1d(ngrams, found)
+        total = np.zeros(len(merged), np.int64)
+        total[np.searchsorted(merged, ngrams)] = counts
+        total[np.searchsorted(merged, learnt)] += n
+        ngrams, counts = merged, total
+    block = texts["_block"][0].as_py() if len(texts) else 0
+    return pa.table({"_block": np.full(len(ngrams), block, np.int64), "ngram": ngrams, "n": counts})
+
+
+def _discount(counts: DataFrame) -> DataFrame:
+    """Return one row with what to take from counts of one, two and more.
+
+    The values follow from how many n-grams were seen one to four times; where
+    these are too few, 0.5, 1 and 1.5 hold.
     """
-    levels = [counts]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in reversed(levels):
-        n = [0, *(int((level == k).sum()) for k in range(1, 5))]
-        discounts = np.array([0.0, 0.5, 1.0, 1.5])
-        if min(n[1:]) > 0:
-            share = n[1] / (n[1] + 2 * n[2])
-            found = np.array([0.0, *(k - (k + 1) * share * n[k + 1] / n[k] for k in (1, 2, 3))])
-            discounts = np.where((found > 0) & (found < np.arange(4)), found, discounts)
-        taken = discounts[np.minimum(level, 3)]
-        total = np.maximum(level.sum(axis=-1, keepdims=True), 1)
-        left = np.where(level.sum(axis=-1, keepdims=True) > 0, taken.sum(axis=-1, keepdims=True) / total, 1.0)
-        chance = (level - taken) / total + left * chance
-    return chance
-
-
-def learn_model(trusted: DataFrame, *, text: str = "text") -> np.ndarray:
-    """Return the bits that each n-gram's last symbol costs, learnt from all texts of ``trusted``.
-
-    Without any text every symbol costs five bits.
+    seen = counts.agg(*[F.count_if(F.col("n") == k).cast("double").alias(f"n{k}") for k in range(1, 5)])
+    share = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
+    enough = F.least("n1", "n2", "n3", "n4") > 0
+    values = []
+    for k in (1, 2, 3):
+        value = k - (k + 1) * share * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}"))
+        values.append(F.when(enough & (value > 0) & (value < k), value).otherwise(k / 2).alias(f"d{k}"))
+    return seen.select(*values)
+
+
+def smooth(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Turn counts ``(ngram, n)`` into ``(ngram, chance)`` of the last byte given those before.
+
+    Rows with a count of zero ask for the chance of an n-gram never seen. Below
+    the full length, an n-gram counts the different bytes seen before it. A
+    context has 256 endings at most, so no window grows with the corpus.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for batch in batches:
-            for piece in slices(batch, 0):
-                data, offsets = utf8(piece.column(0))
-                own = _ngrams(data)
-                crossing = (offsets[1:-1, None] - np.arange(1, ORDER)).ravel()
-                inside = np.ones(len(own), bool)
-                inside[crossing[(crossing >= 0) & (crossing < len(own))]] = False
-                total += np.bincount(own[inside], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["ngram", "n"])
-
-    parts = trusted.select(F.col(text).cast("string")).mapInArrow(count, "ngram bigint, n bigint")
-    counts = np.zeros(SYMBOLS ** ORDER, np.int64)
-    rows = parts.groupBy("ngram").agg(F.sum("n").alias("n")).toPandas()
-    counts[rows["ngram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return -np.log2(smooth(counts.reshape((SYMBOLS,) * ORDER))).ravel().astype(np.float32)
-
-
-def add_perplexity(docs: DataFrame, bits: np.ndarray, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Return the documents with ``perplexity``; null for texts of fewer than four bytes.
-
-    ``keep`` lists the columns to return (all if None); a column called
-    ``perplexity`` is replaced.
+    levels = [counts]
+    for size in range(order - 1, 0, -1):
+        ending = F.col("ngram").bitwiseAND(256 ** size - 1)
+        levels.append(levels[-1].groupBy(ending.alias("ngram")).agg(F.count_if(F.col("n") > 0).alias("n")))
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        context = Window.partitionBy(F.shiftright("ngram", 8))
+        taken = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+        rows = level.crossJoin(F.broadcast(_discount(level))).withColumn("taken", taken)
+        total = F.sum("n").over(context)
+        rows = rows.select(
+            "ngram", F.col("ngram").bitwiseAND(256 ** (size - 1) - 1).alias("ending"),
+            F.coalesce(F.try_divide(F.col("n") - F.col("taken"), total), F.lit(0.0)).alias("own"),
+            F.coalesce(F.try_divide(F.sum("taken").over(context), total), F.lit(1.0)).alias("left"))
+        if lower is None:
+            lower = rows.select("ngram", (F.col("own") + F.col("left") / 256).alias("chance"))
+        else:
+            shorter = lower.select(F.col("ngram").alias("ending"), F.col("chance").alias("shorter"))
+            lower = rows.join(shorter, "ending").select("ngram", (F.col("own") + F.col("left") * F.col("shorter")).alias("chance"))
+    return lower
+
+
+def add_perplexity(docs: DataFrame, trusted: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
+                   keep: list[str] | None = None) -> DataFrame:
+    """Return the documents with ``perplexity`` under a model of the documents whose ids ``trusted`` lists.
+
+    It is null for texts of fewer than five bytes, and 256 for all others if no
+    document is trusted. ``keep`` lists the columns to return (all if None); a
+    column called ``perplexity`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def annotate(column: pa.Array) -> list[pa.Array]:
-        data, offsets = utf8(column)
-        total = np.concatenate([[0.0], np.cumsum(shared.value[_ngrams(data)], dtype=np.float64)])
-        size = np.diff(offsets) - ORDER + 1
-        cost = total[np.where(size > 0, offsets[1:] - ORDER + 1, 0)] - total[np.where(size > 0, offsets[:-1], 0)]
-        return [pa.array(np.exp2(cost / np.maximum(size, 1)), pa.float64(), mask=size < 1)]
-
-    return map_text(docs, text, "perplexity double", annotate, docs.columns if keep is None else keep)
+    docs = without(docs, ["perplexity"])
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "perplexity"]
+    chars = docs.agg(F.sum(F.length(F.col(text).cast("string")))).first()[0] or 0
+    blocks = int(chars // BLOCK_CHARS) + 1
+
+    def block(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_block")
+
+    # Rows without an id have no label, so their text can choose the block.
+    written, key = F.col(text).cast("string"), F.col(doc_id).cast("string")
+    others = [F.col(c).alias(f"_kept{i}") for i, c in enumerate(kept) if c != text]
+    texts = docs.select(block(F.coalesce(key, written)), key.alias("_id"), written.alias("_written"), *others)
+    good = trusted.select(F.col(trusted.columns[0]).cast("string").alias("_id")).select(block(F.col("_id")), "_id")
+    asked = texts.groupBy("_block").cogroup(good.groupBy("_block")).applyInArrow(_count, "_block bigint, ngram bigint, n bigint")
+    chances = smooth(asked.groupBy("ngram").agg(F.sum("n").alias("n")))
+    answers = asked.select("_block", "ngram").join(chances, "ngram").select("_block", "ngram", (-F.log2("chance")).cast("float").alias("bits"))
+
+    names = [f"_kept{i}" if c != text else "_written" for i, c in enumerate(kept)]
+    schema = T.StructType([*(T.StructField(n, texts.schema[n].dataType) for n in names), T.StructField("perplexity", T.DoubleType())])
+
+    def score(rows: pa.Table, bits: pa.Table) -> pa.Table:
+        order = np.argsort(bits["ngram"].to_numpy())
+        known, cost = bits["ngram"].to_numpy()[order], bits["bits"].to_numpy()[order]
+        found = [np.zeros(0)]
+        for piece in _pieces(rows):
+            ngram, row = _ngrams(piece.column("_written"))
+            size = np.bincount(row, minlength=piece.num_rows)
+            total = np.bincount(row, weights=cost[np.searchsorted(known, ngram)], minlength=piece.num_rows)
+            found.append(np.where(size > 0, np.exp2(total / np.maximum(size, 1)), np.nan))
+        value = pa.array(np.concatenate(found), from_pandas=True)
+        return rows.select(names).append_column("perplexity", value)
+
+    scored = texts.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)
+    return scored.toDF(*kept, "perplexity")
 
 
 def _language(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
-def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, text: str = "text", lang: str = "lang",
-             doc_id: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, fewest: int = 200, text: str = "text",
+             lang: str = "lang", doc_id: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
     """Return the documents with ``perplexity``, ``threshold`` and ``kept``.
 
-    Trusted are the documents that ``labels`` marks with quality 1. A
-    language's threshold is the ``quantile`` of its trusted documents, or of
-    all trusted documents where it has none; null languages are a language of
-    their own. Texts too short for a perplexity are kept, as is every document
-    if none is trusted. ``keep`` lists the columns to return (all if None);
+    Trusted are the documents that ``labels`` marks with quality 1. The model
+    learns from four fifths of them, chosen by a hash of the id. A language's
+    threshold is the ``quantile`` of its documents in the other fifth, or of
+    that whole fifth where the language has fewer than ``fewest`` in it; null
+    languages are a language of their own. Texts too short for a perplexity are kept, as is every document
+    if that fifth is empty. ``keep`` lists the columns to return (all if None);
     columns with the new names are replaced.
     """
     added = ["perplexity", "threshold", "kept"]
@@ -136,17 +173,15 @@ def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, tex
     docs = without(docs, added)
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in added]
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good"))
-    # A merge join at every size: the labels grow with the corpus and must not be broadcast.
-    trusted = docs.join(good.hint("merge"), F.col(doc_id) == F.col("_good"), "left_semi")
-    bits = learn_model(trusted, text=text)
-    scored = add_perplexity(docs.select(F.col(doc_id).alias("_id"), _language(lang).alias("_lang"), F.col(text).alias("_written")),
-                            bits, text="_written", keep=["_id", "_lang"])
-    held = scored.join(good, F.col("_id") == F.col("_good"), "left_semi")
+    judged = F.crc32(F.col("_good").cast("string")) % 5 == 0
+    marked = docs.withColumns({"_lang": _language(lang), "_key": F.col(doc_id)})
+    scored = add_perplexity(marked, good.where(~judged), text=text, doc_id=doc_id, keep=[*kept, "_lang", "_key"]).checkpoint()
+    held = scored.select("_key", "_lang", "perplexity").join(good.where(judged), F.col("_key") == F.col("_good"), "left_semi")
+    high = F.percentile_approx("perplexity", quantile, 10_000)
     # Stored, so that Spark knows its size when it joins: one row for each language, however large the language.
-    limits = held.groupBy("_lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("_own")).checkpoint()
-    overall = held.agg(F.percentile_approx("perplexity", quantile, 10_000).alias("_all")).first()[0]
-    out = add_perplexity(docs.withColumn("_lang", _language(lang)), bits, text=text, keep=[*kept, "_lang"])
+    limits = held.groupBy("_lang").agg(F.when(F.count("perplexity") >= fewest, high).alias("_own")).checkpoint()
+    overall = held.agg(high).first()[0]
     threshold = F.coalesce(F.col("_own"), F.lit(overall).cast("double"))
-    out = out.join(limits, "_lang", "left").withColumn("threshold", threshold)
+    out = scored.join(limits, "_lang", "left").withColumn("threshold", threshold)
     passed = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return out.select(*kept, "perplexity", "threshold", passed.alias("kept"))

@@ -1,6 +1,7 @@
 """Language, toxicity and perplexity models on small invented texts, judged on texts held out from training."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -51,21 +52,39 @@ def test_toxicity_of_held_out_and_misspelt_texts(spark):
     assert {r.score for r in toxicity.score_toxicity(frame(spark, ODD), untrained).collect()} == {0.5}
 
 
-def test_smoothed_chances_add_up_to_one():
-    counts = np.random.default_rng(0).poisson(0.2, (32, 32, 32))
-    for n in (counts, np.zeros_like(counts), counts * 7):
-        chance = perplexity.smooth(n)
-        assert np.allclose(chance.sum(axis=-1), 1) and (chance > 0).all()
-
-
-def test_perplexity_equals_a_plain_sum(spark):
-    rows = texts(40) + ODD
-    bits = perplexity.learn_model(frame(spark, rows))
-    found = {r.doc_id: r.perplexity for r in perplexity.add_perplexity(frame(spark, rows), bits).collect()}
-    for i, text, *_ in rows:
-        codes = [perplexity._symbol(b) for b in (text or "").encode()]
-        costs = [bits[((codes[j] * 32 + codes[j + 1]) * 32 + codes[j + 2]) * 32 + codes[j + 3]] for j in range(len(codes) - 3)]
-        assert found[i] is None if not costs else abs(found[i] - 2 ** np.mean(costs, dtype=float)) < 1e-6
+def plain_chance(grams: list[bytes], gram: bytes) -> float:
+    """Kneser-Ney probability of the last byte of ``gram``, from all different n-grams and their counts."""
+    if not gram:
+        return 1 / 256
+    counts = Counter(grams)
+    seen = Counter(counts.values())
+    take = {0: 0.0, 1: 0.5, 2: 1.0, 3: 1.5}
+    if all(seen[k] for k in range(1, 5)):
+        share = seen[1] / (seen[1] + 2 * seen[2])
+        for k in (1, 2, 3):
+            value = k - (k + 1) * share * seen[k + 1] / seen[k]
+            take[k] = value if 0 < value < k else take[k]
+    lower = plain_chance([g[1:] for g in counts], gram[1:])
+    ends = {g: n for g, n in counts.items() if g[:-1] == gram[:-1]}
+    if not ends:
+        return lower
+    total, left = sum(ends.values()), sum(take[min(n, 3)] for n in ends.values())
+    n = ends.get(gram, 0)
+    return (n - take[min(n, 3)] + left * lower) / total
+
+
+def test_perplexity_equals_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "BLOCK_CHARS", 300)
+    rows = [(i, sentence(random.Random(i), lang, 12), lang, "s", 1) for i in range(8) for lang in [["aa", "bb"][i % 2]]]
+    rows += [(20, None, None, "s", 1), (21, "abcd", None, "s", 1), (None, "the ing", None, "s", 1), (22, "#$%&!", None, "s", 1)]
+    trusted = spark.createDataFrame([(i,) for i in [0, 1, 2, 3, 20, 99]], "doc_id bigint")
+    found = {r.text: r.perplexity for r in perplexity.add_perplexity(frame(spark, rows), trusted).collect()}
+    cut = lambda text: [text[i:i + 5] for i in range(len(text) - 4)]
+    grams = [g for r in rows[:4] for g in cut(r[1].encode())]
+    assert len(found) == len(rows)
+    for _, text, *_ in rows:
+        costs = [-np.log2(plain_chance(grams, g)) for g in cut((text or "").encode())]
+        assert found[text] is None if not costs else abs(found[text] / 2 ** np.mean(costs) - 1) < 1e-5
 
 
 def test_junk_is_rejected_and_other_texts_stay(spark):
