@@ -26,7 +26,9 @@ from firnline.llm.text_arrays import slices, utf8, without
 from firnline.storage import checkpoint_dir
 
 ORDER = 5
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 64_000_000
+#: ``held`` is the number of a block times this, plus how often the n-gram stands in its trusted texts.
+_HELD = 1 << 32
 
 
 def _ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def _count(texts: pa.Table, trusted: pa.Table) -> pa.Table:
         total[np.searchsorted(merged, learnt)] += n
         ngrams, counts = merged, total
     block = texts["_block"][0].as_py() if len(texts) else 0
-    return pa.table({"_block": np.full(len(ngrams), block, np.int64), "ngram": ngrams, "n": counts})
+    return pa.table({"ngram": ngrams, "held": block * _HELD + counts})
 
 
 def _discount(counts: DataFrame) -> DataFrame:
@@ -129,9 +131,12 @@ def add_perplexity(docs: DataFrame, trusted: DataFrame, *, text: str = "text", d
     others = [F.col(c).alias(f"_kept{i}") for i, c in enumerate(kept) if c != text]
     texts = docs.select(block(F.coalesce(key, written)), key.alias("_id"), written.alias("_written"), *others)
     good = trusted.select(F.col(trusted.columns[0]).cast("string").alias("_id")).select(block(F.col("_id")), "_id")
-    asked = texts.groupBy("_block").cogroup(good.groupBy("_block")).applyInArrow(_count, "_block bigint, ngram bigint, n bigint")
-    chances = smooth(asked.groupBy("ngram").agg(F.sum("n").alias("n")))
-    answers = asked.select("_block", "ngram").join(chances, "ngram").select("_block", "ngram", (-F.log2("chance")).cast("float").alias("bits"))
+    asked = texts.groupBy("_block").cogroup(good.groupBy("_block")).applyInArrow(_count, "ngram bigint, held bigint")
+    # Both uses read the same columns with the same filter and layout, so that Spark counts each block once.
+    asked = asked.where("ngram IS NOT NULL").repartition("ngram")
+    chances = smooth(asked.groupBy("ngram").agg(F.sum(F.col("held").bitwiseAND(_HELD - 1)).alias("n")))
+    answers = asked.join(chances, "ngram").select(
+        F.shiftright("held", 32).alias("_block"), "ngram", (-F.log2("chance")).cast("float").alias("bits"))
 
     names = [f"_kept{i}" if c != text else "_written" for i, c in enumerate(kept)]
     schema = T.StructType([*(T.StructField(n, texts.schema[n].dataType) for n in names), T.StructField("perplexity", T.DoubleType())])
