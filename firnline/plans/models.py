@@ -9,15 +9,17 @@
   into six clusters with a count-weighted k-means.
 * ``affinity_propagation`` passes responsibilities and availabilities over a
   sparse graph of each slope's nearest neighbours (Frey and Dueck, 2007).
-* ``compare_models`` scores the slopes under every candidate clustering in one
-  pass and ranks the candidates by error; ``score_deployed_model`` labels the
-  slopes with the candidate the deployment table currently names.
+* ``compare_models`` scores the slopes under every stored model of a project in
+  one pass and ranks the models by error; ``score_deployed_model`` labels the
+  slopes with the stored model that the deployment table currently names.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from firnline.functions.draws import seeded_uniform
 from firnline.functions.vectors import squared_l2
 from firnline.operators import kmeans, neighbors, silhouette
 from firnline.plans.inputs import DIM, SlopeInputs
+from firnline.sources.tables import read_table
 
 GRID = list(range(2, 11))
 
@@ -160,43 +163,56 @@ def affinity_propagation(spark: SparkSession, base_dir: str, neighbours: int = 1
                       F.coalesce("cluster", F.col("i")).cast("bigint").alias("cluster_id"))
 
 
-def _candidate_errors(spark, base_dir) -> DataFrame:
-    vec, centres = _grid_fit(spark, base_dir)
-    ks = sorted(centres)
-    errs = vec.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.least(*[
-            squared_l2(F.col("metric_data"), F.array(*[F.lit(float(x)) for x in c]), DIM)
-            for c in centres[k]]).alias("e")) for k in ks])).alias("ke"))
-    return errs.groupBy(F.col("ke.k").alias("k")).agg(F.avg("ke.e").alias("error"))
+def usable_models(models: DataFrame, project: str) -> DataFrame:
+    """``(model_id, centres)`` of a project's stored models that fit today's slope vectors.
 
+    Left out are models without centres (failed training) and models with a
+    centre of another length or with a null in it.
+    """
+    fits = F.forall("centres", lambda c: F.coalesce((F.size(c) == DIM) & F.forall(c, lambda x: x.isNotNull()), F.lit(False)))
+    return models.where((F.col("project") == project) & (F.size("centres") > 0) & fits).select("model_id", "centres")
+
+
+def rank_models(vectors: DataFrame, candidates: list[tuple[int, list[list[float]]]]) -> DataFrame:
+    """Mean squared distance to the nearest centre under each candidate, from one pass over the vectors."""
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(len(candidates)), 0
+        for batch in batches:
+            points = batch.column(0).flatten().to_numpy().reshape(-1, DIM)
+            n += len(points)
+            for i, (_, centres) in enumerate(candidates):
+                nearest = np.full(len(points), np.inf)
+                for centre in centres:
+                    nearest = np.minimum(nearest, ((points - np.array(centre)) ** 2).sum(axis=1))
+                total[i] += nearest.sum()
+        if n and candidates:
+            ids, sizes = [m for m, _ in candidates], [len(c) for _, c in candidates]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, sizes, total, [n] * len(ids))], names=["model_id", "k", "total", "n"])
+
+    sums = vectors.select("metric_data").mapInArrow(errors, "model_id bigint, k bigint, total double, n bigint")
+    means = sums.groupBy("model_id", "k").agg((F.sum("total") / F.sum("n")).alias("error"))
+    return means.select("model_id", "k", "error", F.rank().over(Window.orderBy("error", "k", "model_id")).alias("rank"))
+
+
+def deployed_model(models: DataFrame, deployments: DataFrame, project: str) -> tuple[int, list[list[float]]] | None:
+    """The project's model that went live last, of those still stored and usable.
+
+    Of two deployments at the same time, the one with the larger id counts.
+    """
+    live = usable_models(models, project).join(deployments, "model_id")
+    row = live.orderBy(F.desc_nulls_last("deployed_at"), F.desc("deployment_id")).select("model_id", "centres").first()
+    return (row["model_id"], row["centres"]) if row else None
 
-def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Candidate clusterings (seeded k-means, k = 2..10) ranked by mean squared error."""
-    errs = _candidate_errors(spark, base_dir)
-    return errs.select(F.concat(F.lit("kmeans_k"), F.col("k").cast("string")).alias("model_id"),
-                       "k", "error", F.rank().over(Window.orderBy("error", "k")).alias("rank"))
 
+def compare_models(spark: SparkSession, base_dir: str, project: str = "slope_cluster") -> DataFrame:
+    """A project's stored clusterings ranked by their mean squared error on the valid slopes."""
+    stored = usable_models(read_table(spark, base_dir, "cluster_models"), project)
+    return rank_models(_vectors(spark, base_dir), [(r["model_id"], r["centres"]) for r in stored.collect()])
 
-def score_deployed_model(spark: SparkSession, base_dir: str,
-                         deployments: DataFrame | None = None) -> DataFrame:
-    """Labels of the valid slopes under the deployed clustering model.
 
-    ``deployments`` holds ``(project, model_id, deployed_at)``; the latest row
-    of the slope project is current. Without it, the model with the best
-    silhouette is the deployed one.
-    """
-    vec, centres = _grid_fit(spark, base_dir)
-    if deployments is not None:
-        row = (deployments.where(F.col("project") == "slopes")
-               .agg(F.max_by("model_id", "deployed_at")).first())
-        model_id = row[0] if row else None
-    else:
-        best = kmeans_grid_search(spark, base_dir).where("chosen").select("k").first()
-        model_id = f"kmeans_k{best[0]}" if best else None
-    if model_id is None:
-        return spark.createDataFrame([], "pid bigint, cluster_id int, model_id string")
-    k = int(model_id.removeprefix("kmeans_k"))
-    return kmeans.label(vec, centres[k], DIM).withColumn("model_id", F.lit(model_id))
-
-
-del math
+def score_deployed_model(spark: SparkSession, base_dir: str, project: str = "slope_cluster") -> DataFrame:
+    """Cluster of every valid slope under the project's deployed model; no rows if none is deployed."""
+    model = deployed_model(read_table(spark, base_dir, "cluster_models"), read_table(spark, base_dir, "model_deployments"), project)
+    if model is None:
+        return spark.createDataFrame([], "pid bigint, cluster_id int, model_id bigint")
+    return kmeans.label(_vectors(spark, base_dir), model[1], DIM).withColumn("model_id", F.lit(model[0]).cast("bigint"))
