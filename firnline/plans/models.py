@@ -156,8 +156,9 @@ def affinity_propagation(spark: SparkSession, base_dir: str, neighbours: int = 1
         state = a_new.checkpoint()
     exemplars = state.where((F.col("i") == F.col("k")) & (F.col("r") + F.col("a") > 0)).select(
         F.col("k").alias("ex"))
+    # An exemplar stands for itself; every other slope joins its most similar exemplar.
     choice = (state.join(exemplars, state.k == exemplars.ex)
-              .groupBy("i").agg(F.max_by("k", "s").alias("cluster")))
+              .groupBy("i").agg(F.max_by("k", F.struct(F.col("i") == F.col("k"), "s")).alias("cluster")))
     out = vec.select(F.col("pid").alias("i")).join(choice, "i", "left")
     return out.select(F.col("i").alias("pid"),
                       F.coalesce("cluster", F.col("i")).cast("bigint").alias("cluster_id"))
