@@ -16,6 +16,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,14 +105,18 @@ def publish(
     return spark.read.parquet(path)
 
 
+def committed_versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the folders under ``folder`` whose write ended, the last by name first."""
+    _, fs, target = _hadoop_fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(target)] if fs.exists(target) else []
+    for name in sorted(names, reverse=True):
+        if exists(spark, f"{folder}/{name}/{_COMMITTED}"):
+            yield f"{folder}/{name}"
+
+
 def current_path(spark: SparkSession, name: str) -> str | None:
     """Return the folder of the current version of ``name``, if any."""
-    _, fs, folder = _hadoop_fs(spark, table_dir(spark, name))
-    if not fs.exists(folder):
-        return None
-    versions = sorted((status.getPath().getName() for status in fs.listStatus(folder)), reverse=True)
-    paths = (f"{table_dir(spark, name)}/{version}" for version in versions)
-    return next((path for path in paths if exists(spark, f"{path}/{_COMMITTED}")), None)
+    return next(committed_versions(spark, table_dir(spark, name)), None)
 
 
 def read_current(spark: SparkSession, name: str) -> DataFrame | None:

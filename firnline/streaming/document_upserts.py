@@ -1,19 +1,23 @@
 """Continuous application of document upserts to the collection and chunk index.
 
 Rows of the document feed land as files and are read as a stream in any
-order. Each micro-batch merges its versions into the collection: per id the
-version with the latest ``upserted_at`` wins, so an older version arriving
-after a newer one changes nothing, and a repeated row changes nothing.
-
-The collection and the chunk index are stored partitioned by a hash bucket of
-the id. A micro-batch rewrites only the buckets it touches (dynamic partition
-overwrite), re-chunking only documents whose text digest changed. Re-running a
-micro-batch after a crash gives the same buckets again, so a restart at any
-point ends in the same collection.
+order. Per id the version with the latest ``upserted_at`` wins, so an older
+version arriving after a newer one changes nothing, nor does a repeated row.
+
+The collection and the chunk index are each a folder of portions. A micro-batch
+only adds portions, with the versions that are news and the chunks of texts
+that have none yet; it never overwrites what is stored. Readers take the latest
+version per id, and only portions whose write ended. A crash at any point
+therefore loses nothing, and the repeated micro-batch adds what is missing.
+From time to time all portions are merged into one. One stream writes to a
+folder at a time.
 """
 
 from __future__ import annotations
 
+import os.path
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,50 +26,55 @@ from firnline import storage
 from firnline.operators import chunking
 from firnline.sources.documents import DOC_COLUMNS, latest_versions
 
-BUCKETS = 64
+#: Portions of the collection at which they are merged into one.
+MERGE_AT = 50
 FEED_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("lang", T.StringType()),
     T.StructField("upserted_at", T.TimestampType()),
 ])
+CHUNK_SCHEMA = "id string, chunk_index int, chunk string, digest string"
+_MERGED = "-merged"
+
+
+def _portions(spark: SparkSession, folder: str) -> list[str]:
+    """List the portions that make up a table, newest first: back to the last merged one."""
+    found = []
+    for path in storage.committed_versions(spark, folder):
+        found.append(path)
+        if path.endswith(_MERGED):
+            break
+    return found
 
 
-def _bucket(col: str = "id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _read(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
+    paths = _portions(spark, folder)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _read(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    if not storage.exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+def _add(rows: DataFrame, folder: str, ending: str = "") -> None:
+    newest = next(storage.committed_versions(rows.sparkSession, folder), None)
+    number = int(os.path.basename(newest).split("-")[0]) + 1 if newest else 0
+    rows.write.parquet(f"{folder}/{number:012d}-{uuid.uuid4().hex[:8]}{ending}")
 
 
-def process_micro_batch(batch: DataFrame, epoch: int, root: str,
-                        size: int = chunking.DEFAULT_SIZE) -> None:
+def process_micro_batch(batch: DataFrame, root: str, size: int = chunking.DEFAULT_SIZE) -> None:
+    """Add a micro-batch's news to the collection, after the chunks of its new texts."""
     spark = batch.sparkSession
-    incoming = latest_versions(batch.select(*DOC_COLUMNS)).withColumn("bucket", _bucket())
-    buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    current = _read(spark, f"{root}/collection", buckets)
-    merged = incoming if current is None else latest_versions(
-        current.select(*DOC_COLUMNS).unionByName(incoming.select(*DOC_COLUMNS)))
-    merged = merged.withColumn("bucket", _bucket()).withColumn("digest", F.sha2("text", 256))
-    merged = merged.checkpoint()
-    index = _read(spark, f"{root}/chunks", buckets)
-    if index is None:
-        changed = merged
-        kept = None
-    else:
-        index = index.checkpoint()
-        changed = merged.join(index.select("id", "digest").distinct(), ["id", "digest"], "left_anti")
-        kept = index.join(changed.select("id"), "id", "left_anti")
-    fresh = chunking.chunk_documents(changed, size, keep=["digest", "bucket"])
-    new_index = fresh if kept is None else kept.unionByName(fresh)
-    for table, rows in (("collection", merged.drop("digest")), ("chunks", new_index)):
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(f"{root}/{table}"))
+    storage.checkpoint_dir(spark)
+    stored = _read(spark, f"{root}/collection", FEED_SCHEMA).select("id", "upserted_at")
+    incoming = latest_versions(batch)
+    as_new = stored["id"].eqNullSafe(incoming["id"]) & (stored["upserted_at"] >= incoming["upserted_at"])
+    news = incoming.join(stored, as_new, "left_anti").checkpoint()
+    texts = news.withColumn("digest", F.sha2("text", 256))
+    indexed = _read(spark, f"{root}/chunks", CHUNK_SCHEMA).select("id", "digest")
+    changed = texts.join(indexed, ["id", "digest"], "left_anti")
+    _add(chunking.chunk_documents(changed, size, keep=["digest"]), f"{root}/chunks")
+    _add(news, f"{root}/collection")
+    if len(_portions(spark, f"{root}/collection")) >= MERGE_AT:
+        _add(_current_chunks(spark, root), f"{root}/chunks", _MERGED)
+        _add(read_collection(spark, root), f"{root}/collection", _MERGED)
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
@@ -74,7 +83,7 @@ def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(landing_dir).writeStream
-              .foreachBatch(lambda df, e: process_micro_batch(df, e, root))
+              .foreachBatch(lambda df, _: process_micro_batch(df, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
@@ -82,8 +91,14 @@ def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
 
 
 def read_collection(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/collection").select(*DOC_COLUMNS)
+    return latest_versions(_read(spark, f"{root}/collection", FEED_SCHEMA)).select(*DOC_COLUMNS)
+
+
+def _current_chunks(spark: SparkSession, root: str) -> DataFrame:
+    current = read_collection(spark, root).select("id", F.sha2("text", 256).alias("digest"))
+    chunks = _read(spark, f"{root}/chunks", CHUNK_SCHEMA)
+    return chunks.join(current, ["id", "digest"], "left_semi").select("id", "chunk_index", "chunk", "digest")
 
 
 def read_chunks(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/chunks").select("id", "chunk_index", "chunk")
+    return _current_chunks(spark, root).drop("digest")
