@@ -19,9 +19,3 @@ def seeded_uniform(seed: int, *keys: Column | str) -> Column:
     ]
     digest = F.md5(F.concat_ws(":", *parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
-def seeded_uniform_sql(seed: int, *keys: str) -> str:
-    """The same draw as DuckDB SQL text, for tests that state results in SQL."""
-    joined = " || ':' || ".join([f"'{seed}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
-    return f"(('0x' || substr(md5({joined}), 1, 8))::BIGINT / 4294967296.0)"

@@ -47,13 +47,3 @@ def mean_vector(col: Column | str, dim: int) -> Column:
     """Aggregate: element-wise mean of a vector column (one ``avg`` per element)."""
     col = _c(col)
     return F.array(*[F.avg(col[i]) for i in range(dim)])
-
-
-def sum_vector(col: Column | str, dim: int) -> Column:
-    col = _c(col)
-    return F.array(*[F.sum(col[i]) for i in range(dim)])
-
-
-def round_vector(col: Column | str, dim: int, scale: int) -> Column:
-    col = _c(col)
-    return F.array(*[F.round(col[i], scale) for i in range(dim)])

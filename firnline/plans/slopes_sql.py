@@ -6,7 +6,6 @@ jobs. Shared steps are CTE text joined into the full queries.
 """
 
 from firnline.functions.codes import colour_code_sql, difficulty_code_sql
-from firnline.functions.draws import seeded_uniform_sql
 
 # Catalogue pages flattened to one typed row per listed slope.
 SLOPE_ROWS_CTE = """
@@ -168,5 +167,3 @@ RECOMMENDATION_DETAILS_SQL = RECOMMEND_CENTROID_SQL.replace(
     """SELECT r.persona_guid, r.rk::INT AS rank, r.pid, s.name, s.difficulty, s.slope_type,
        s.region_id, s.length, s.height_difference, s.duration, r.distance
 FROM ranked r JOIN valid_slopes s USING (pid) WHERE r.rk <= 3""")
-
-del seeded_uniform_sql

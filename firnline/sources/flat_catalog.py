@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from firnline import storage
 
@@ -97,11 +96,3 @@ def validate_flat_catalog(raw: DataFrame) -> DataFrame:
     valid, conflicts = valid_flat_items(raw)
     storage.publish(conflicts, "flat_catalog_conflicts")
     return valid.select(*FLAT_COLUMNS)
-
-
-FLAT_SCHEMA = T.StructType(
-    [T.StructField(c, T.LongType() if c in ("rid", "pid") else
-                   (T.IntegerType() if c in ("altitude_from", "altitude_to", "length", "duration",
-                                             "regionId", "skiline") else T.StringType()))
-     for c in FLAT_COLUMNS]
-)
