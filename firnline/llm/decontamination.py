@@ -101,13 +101,14 @@ class Postings:
         return rows[of], start
 
 
-def _runs(item: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Merge overlapping or touching matches of one item into runs."""
+def _runs(item: np.ndarray, start: np.ndarray, length: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge overlapping or touching matches of one item in one text into runs."""
     order = np.lexsort((start, item))
     item, start, end = item[order], start[order], (start + length)[order]
     reach = np.maximum.accumulate(end + item * (1 << 40)) - item * (1 << 40)
     new = np.ones(len(item), bool)
-    new[1:] = (item[1:] != item[:-1]) | (start[1:] > reach[:-1])
+    text = text_of[start]
+    new[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (start[1:] > reach[:-1])
     head = np.flatnonzero(new)
     tail = np.append(head[1:], len(item)) - 1 if len(head) else head
     return item[head], start[head], reach[tail] - start[head]
@@ -123,7 +124,7 @@ def _search(phrases: Phrases, slack: int):
             item.append(rows[row, 0])
             start.append(at)
             length.append(np.full(len(at), size))
-        item, start, length = _runs(*(np.concatenate(x) for x in (item, start, length)))
+        item, start, length = _runs(*(np.concatenate(x) for x in (item, start, length)), index.text_of)
         order = np.argsort(start, kind="stable")
         item, start, length = item[order], start[order], length[order]
         text = index.text_of[start]

@@ -47,6 +47,13 @@ def test_passages_name_their_words(spark):
     assert words(row.text)[passage.start:passage.start + passage.length] == words(PASSAGE)
 
 
+def test_neighbouring_copies_each_count(spark):
+    docs = frame(spark, [(i, PASSAGE, "en", "a", len(PASSAGE)) for i in range(3)]).coalesce(1)
+    items = spark.createDataFrame(ITEMS[:1], "item_id bigint, text string")
+    found = contamination(find_passages(docs, items)).collect()
+    assert [(r.n_words, r.n_hit, r["items"], r.contaminated) for r in found] == [(60, 60, ["0"], True)] * 3
+
+
 def test_near_phrases(spark):
     docs = frame(spark, [(1, "the quick very brown fox", "en", "a", 1), (2, "fox and so on, quick it was not brown", "en", "a", 1)])
     items = spark.createDataFrame([("q", "quick brown fox")], "item_id string, text string")
