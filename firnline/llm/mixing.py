@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from firnline.llm.text_arrays import without
 from firnline.storage import checkpoint_dir
 
+#: Copies of one document that a task makes in one go.
+RUN = 1000
+
 
 def _uniform(*keys: Column) -> Column:
     """A number above 0 and below 1 from a hash of ``keys``."""
@@ -24,20 +27,24 @@ def _uniform(*keys: Column) -> Column:
 
 
 def poisson_steps(rates: DataFrame, by: str) -> DataFrame:
-    """Return for each row of (``by``, ``rate``) the cumulative probabilities of 0, 1, 2, ... copies.
+    """Return for each row of (``by``, ``rate``) the cumulative probabilities of ``_least``, ``_least`` + 1, ... copies.
 
     Probabilities are summed as logarithms relative to the largest, so large
-    rates do not underflow. The list ends where less than 1e-16 is left.
+    rates do not underflow. The list starts 40 standard deviations below the
+    rate, or at 0: probabilities further down are zero as doubles. It ends where
+    less than 1e-16 is left, so it grows with the square root of the rate.
     """
-    most = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 30).cast("int")
-    counts = rates.where("rate > 0").withColumn("k", F.explode(F.sequence(F.lit(0), most)))
+    least = F.greatest(F.floor(F.col("rate") - 40 * F.sqrt("rate")), F.lit(0)).cast("bigint")
+    most = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 30).cast("bigint")
+    counts = (rates.where("rate > 0").withColumn("_least", least)
+              .withColumn("k", F.explode(F.sequence("_least", most))))
     up_to = Window.partitionBy(by).orderBy("k")
     whole = Window.partitionBy(by)
-    step = F.when(F.col("k") == 0, F.lit(0.0)).otherwise(F.log("rate") - F.log(F.col("k").cast("double")))
+    step = F.when(F.col("k") == F.col("_least"), F.lit(0.0)).otherwise(F.log("rate") - F.log(F.col("k").cast("double")))
     chance = F.exp(F.col("log_p") - F.max("log_p").over(whole))
     return (counts.withColumn("log_p", F.sum(step).over(up_to)).withColumn("p", chance)
             .withColumn("up_to", F.sum("p").over(up_to) / F.sum("p").over(whole))
-            .groupBy(by).agg(F.array_sort(F.collect_list("up_to")).alias("_steps")))
+            .groupBy(by).agg(F.min("_least").alias("_least"), F.array_sort(F.collect_list("up_to")).alias("_steps")))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, *, growth: float = 1.0,
@@ -68,13 +75,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     rate = F.lit(float(growth)) * F.col("all_n") * F.col("weight") / F.col("all_weight") / F.col("n")
     rates = sizes.crossJoin(F.broadcast(whole)).select("_source", rate.alias("rate"))
     drawn = _uniform(F.lit(seed), F.lit("copies"), F.col(doc_id), F.col(text))
-    copies = F.size(F.filter("_steps", lambda p: p <= F.col("_drawn")))
+    copies = F.col("_least") + F.size(F.filter("_steps", lambda p: p <= F.col("_drawn")))
     # Stored, so that Spark knows its size when it joins: one row for each source, however large the source.
     steps = poisson_steps(rates, "_source").checkpoint()
-    out = (docs.withColumns({"_source": key, "_drawn": drawn}).join(steps, "_source")
-           .withColumn("_copies", copies).where("_copies > 0")
-           .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-           .withColumn("shuffle_key", F.xxhash64(F.lit(seed), F.lit("order"), doc_id, "copy")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def counted(some: DataFrame) -> DataFrame:
+        return (docs.withColumns({"_source": key, "_drawn": drawn}).join(some, "_source")
+                .withColumn("_copies", copies).drop("_steps"))
+
+    # Documents with many copies are dealt out in runs first, so that no task makes all copies of one.
+    many = counted(steps.where(F.col("_least") + F.size("_steps") > RUN)).where(F.col("_copies") > RUN)
+    many = many.withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / RUN)))).repartition(parts, doc_id, "_run")
+    few = counted(steps).where(F.col("_copies").between(1, RUN)).withColumn("_run", F.lit(0).cast("bigint"))
+    last = F.least(F.col("_copies"), (F.col("_run") + 1) * RUN)
+    out = (few.unionByName(many).withColumn("copy", F.explode(F.sequence(F.col("_run") * RUN + 1, last)))
+           .withColumn("shuffle_key", F.xxhash64(F.lit(seed), F.lit("order"), doc_id, "copy")))
     return (out.select(*docs.columns, "copy", "shuffle_key")
             .repartition(parts, "shuffle_key").sortWithinPartitions("shuffle_key"))

@@ -17,6 +17,20 @@ def test_poisson_steps(spark):
     assert 1490 < sum(p < 0.5 for p in found["c"]) < 1510
 
 
+def test_large_rates_list_only_likely_counts(spark):
+    rates = spark.createDataFrame([("a", 1.4e9)], "source string, rate double")
+    (row,) = mixing.poisson_steps(rates, "source").selectExpr(
+        "_least", "size(_steps) AS n", "size(filter(_steps, p -> p < 0.5)) AS below", "_steps[size(_steps) - 1] AS last").collect()
+    assert row.n < 2_500_000 and abs(row._least + row.below - 1.4e9) < 10 and abs(row["last"] - 1) < 1e-9
+
+
+def test_one_odd_row_gets_its_share(spark):
+    rows = [(i, "x" * 10_000, "en", "big", 10_000) for i in range(30)] + [(99, None, "en", "odd", 0)]
+    mixed = mixing.mix_sources(frame(spark, rows))
+    odd = mixed.where("source = 'odd'").selectExpr("count(*) AS n", "count(DISTINCT copy) AS different", "min(copy) AS low", "max(copy) AS high").first()
+    assert abs(odd.n - 150_000) < 3000 and odd.low == 1 and odd.n == odd.different == odd.high
+
+
 def test_sources_reach_their_shares(spark):
     rows = [(i, f"text number {i % 10}", "en", "big" if i % 10 else "small", 13) for i in range(20_000)]
     rows += [(20_000 + i, None if i % 2 else "", "en", None, 0) for i in range(200)]
