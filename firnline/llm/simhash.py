@@ -132,8 +132,13 @@ def near_duplicates(docs: DataFrame, *, width: int = 3, distance: int = 2,
 
 
 def keep_first(docs: DataFrame, *, width: int = 3, distance: int = 2) -> DataFrame:
-    """Return one document of each group of near duplicates: a row with the smallest id, text included."""
-    groups = near_duplicates(docs, width=width, distance=distance)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(stay.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Return one document of each group of near duplicates: a row with the smallest id, text included.
+
+    Rows are told apart by id and text, so rows of different groups may share
+    an id or have none. A null id stays only where a group has no other.
+    """
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("_row", row)
+    stay = near_duplicates(keyed, width=width, distance=distance, doc_id="_row").select(F.col("component_id").alias("_row")).distinct()
+    return keyed.join(stay, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

@@ -59,6 +59,20 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {299: 299, 300: 299}
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_groups_without_or_with_shared_ids_stay(spark, broadcast):
+    different = [t for _, t, *_ in documents()[:12]]
+    ids = [None] * 5 + [7] * 4 + [8, 9, 10]
+    rows = [(i, t, "en", "a", 1) for i, t in zip(ids, different)] + [(None, different[10], "en", "a", 1), (None, different[0], "en", "b", 1)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        kept = simhash.keep_first(frame(spark, rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted((t, i or 0) for i, t in zip(ids, different))
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = frame(spark).unionByName(frame(spark))
     groups = simhash.near_duplicates(frame(spark))
