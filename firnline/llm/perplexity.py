@@ -161,17 +161,18 @@ def _language(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
-def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, fewest: int = 200, text: str = "text",
-             lang: str = "lang", doc_id: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, text: str = "text", lang: str = "lang",
+             doc_id: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
     """Return the documents with ``perplexity``, ``threshold`` and ``kept``.
 
     Trusted are the documents that ``labels`` marks with quality 1. The model
     learns from four fifths of them, chosen by a hash of the id. A language's
-    threshold is the ``quantile`` of its documents in the other fifth, or of
-    that whole fifth where the language has fewer than ``fewest`` in it; null
-    languages are a language of their own. Texts too short for a perplexity are kept, as is every document
-    if that fifth is empty. ``keep`` lists the columns to return (all if None);
-    columns with the new names are replaced.
+    threshold is the ``quantile`` of its own documents in the other fifth, at
+    any number of them: the largest value where they are few. Null languages are
+    a language of their own. Texts too short for a perplexity are kept, as is
+    every document of a language without documents in that fifth; its threshold
+    is null. ``keep`` lists the columns to return (all if None); columns with
+    the new names are replaced.
     """
     added = ["perplexity", "threshold", "kept"]
     checkpoint_dir(docs.sparkSession)
@@ -184,9 +185,7 @@ def classify(docs: DataFrame, labels: DataFrame, *, quantile: float = 0.995, few
     held = scored.select("_key", "_lang", "perplexity").join(good.where(judged), F.col("_key") == F.col("_good"), "left_semi")
     high = F.percentile_approx("perplexity", quantile, 10_000)
     # Stored, so that Spark knows its size when it joins: one row for each language, however large the language.
-    limits = held.groupBy("_lang").agg(F.when(F.count("perplexity") >= fewest, high).alias("_own")).checkpoint()
-    overall = held.agg(high).first()[0]
-    threshold = F.coalesce(F.col("_own"), F.lit(overall).cast("double"))
-    out = scored.join(limits, "_lang", "left").withColumn("threshold", threshold)
+    limits = held.groupBy("_lang").agg(high.alias("threshold")).checkpoint()
+    out = scored.join(limits, "_lang", "left")
     passed = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return out.select(*kept, "perplexity", "threshold", passed.alias("kept"))

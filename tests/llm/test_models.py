@@ -1,6 +1,7 @@
 """Language, toxicity and perplexity models on small invented texts, judged on texts held out from training."""
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,16 @@ def test_perplexity_equals_a_plain_model(spark, monkeypatch):
         assert found[text] is None if not costs else abs(found[text] / 2 ** np.mean(costs) - 1) < 1e-5
 
 
+def test_every_language_has_its_own_threshold(spark):
+    rows = texts(120) + [(500, "plain words of a third language", "cc", "s", 1)]
+    labels = spark.createDataFrame([(i, 1) for i in range(120)], "doc_id bigint, quality int")
+    found = perplexity.classify(frame(spark, rows), labels).collect()
+    for lang in ("aa", "bb"):
+        judged = [r.perplexity for r in found if r.lang == lang and zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
+        assert {r.threshold for r in found if r.lang == lang} == {max(judged)}
+    assert [(r.threshold, r.kept) for r in found if r.lang == "cc"] == [(None, True)]
+
+
 def test_junk_is_rejected_and_other_texts_stay(spark):
     rows = texts()
     junk = [(1000 + i, " ".join(w.upper() + "#$%" for w in r[1].split()), r[2], "s", 1) for i, r in enumerate(rows[:20])]
