@@ -1,14 +1,15 @@
 """Quality rules whose cut-offs keep false rejections under a stated risk, with DataFrame functions only.
 
-Four ratios are measured on each text. For each stratum (a language) and ratio,
-labelled good documents choose the cut-off: with n good documents, k of them
-may lie above it, where k is the largest number that a binomial count of n
-documents with the allowed rejection rate stays at or below with probability at
-most the allowed error. Taking the (k+1)-th largest value is then the exact
-one-sided tolerance limit: the chance that the rule rejects more than the
-allowed share of good documents is at most that error, for any distribution.
-The error is divided by the number of strata and rules (Bonferroni) and the
-rejection rate by the number of rules, so the promise holds for all at once.
+Four ratios are measured on each text. Labelled good documents of each stratum
+(a language) choose the cut-offs. If the rules together leave out the m highest
+values of n good documents, the share of good documents that they reject is
+above the allowed rate with the probability that a binomial count of n documents
+with that rate is below m, for any distribution and however the m are dealt over
+the rules (Tukey's tolerance regions). So m is the largest number that keeps
+this probability within the stratum's part of the allowed error. The m are dealt
+in the order of ``RULES``: a small stratum has a cut-off for the first rule, a
+larger one for all. The parts of the error add up to the whole, so the promise
+holds for all strata at once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from firnline.llm.text_arrays import without
 from firnline.storage import checkpoint_dir
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Rules in the order in which they get cut-offs. Good prose has hardly any symbols, so that rule comes first.
+RULES = ["symbols", "word_length", "repeated_words", "repeated_lines"]
 _SPACES = "[ \\t-\\r]"
 
 
@@ -82,23 +85,40 @@ def allowed_rejections(sizes: DataFrame, rate: float, error: Column, by: list[st
             .groupBy(by).agg(F.max("k").alias("k")))
 
 
+def share_error(sizes: DataFrame, rate: float, error: float) -> DataFrame:
+    """Add to rows of (``stratum``, ``n``) the part ``error`` of the allowed error that each stratum may spend.
+
+    Each needs at least the chance that none of its n documents is among the
+    ``rate`` to reject. The largest strata need least and come first; those for
+    which too little is left have no row. What remains is shared equally.
+    """
+    so_far = Window.orderBy(F.desc("n"), "stratum").rowsBetween(Window.unboundedPreceding, 0)
+    needs = sizes.withColumn("least", F.exp(F.col("n") * math.log(1 - rate)))
+    served = needs.withColumn("spent", F.sum("least").over(so_far)).where(F.col("spent") <= error)
+    rest = served.agg(((F.lit(error) - F.max("spent")) / F.count("*")).alias("rest"))
+    return served.crossJoin(F.broadcast(rest)).select("stratum", "n", (F.col("least") + F.col("rest")).alias("error"))
+
+
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, *, stratum: str = "lang", doc_id: str = "doc_id",
                    false_rejections: float = 0.01, error: float = 0.05) -> DataFrame:
     """Return ``stratum`` and one cut-off column for each rule, learnt from labelled good documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). A null cut-off means
-    that a stratum has too few good documents to promise anything: its rule
-    rejects nothing. A null stratum is a stratum of its own.
+    that a stratum has too few good documents for that rule, which then rejects
+    nothing. With the default risks the first cut-off takes 299 good documents if
+    there is one stratum, and somewhat more if there are others of that size. A null stratum is a stratum of its own.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
     steps = _steps()
     held = (measured.join(good, F.col(doc_id) == F.col("_good"), "left_semi")
             .select(_stratum(stratum).alias("stratum"), *[c.alias(name) for name, c in steps.items()])
             .unpivot("stratum", list(steps), "rule", "step").groupBy("stratum", "rule", "step").agg(F.count("*").alias("n")))
-    whole = held.groupBy("stratum", "rule").agg(F.sum("n").alias("n"))
-    tests = whole.agg(F.count("*").alias("tests"))
-    allowed = allowed_rejections(whole.crossJoin(F.broadcast(tests)), false_rejections / len(steps),
-                                 F.lit(error) / F.col("tests"), ["stratum", "rule"])
+    sizes = held.where(F.col("rule") == RULES[0]).groupBy("stratum").agg(F.sum("n").alias("n"))
+    allowed = allowed_rejections(share_error(sizes, false_rejections, error), false_rejections, F.col("error"), ["stratum"])
+    # k may lie above the cut-off of a single rule; of several, each leaves out its part of the k + 1 highest values.
+    dealt = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.floor((F.col("k") - place) / len(RULES)).alias("k"))
+                                for place, rule in enumerate(RULES)]))
+    allowed = allowed.select("stratum", dealt.alias("_dealt")).select("stratum", "_dealt.*").where("k >= 0")
     above = F.sum("n").over(Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))) - F.col("n")
     cut = (held.withColumn("above", above).join(allowed, ["stratum", "rule"]).where("above <= k")
            .groupBy("stratum", "rule").agg(F.min("step").alias("cutoff")))

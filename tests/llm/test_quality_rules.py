@@ -45,6 +45,20 @@ def test_cutoffs_reject_junk_and_few_good_documents(spark):
     assert len(found) == 3022
 
 
+def test_small_languages_get_cutoffs(spark):
+    # Made up: good documents of four languages without symbols, and one junk document in each.
+    sizes = {"en": 2076, "de": 507, "fr": 505, "es": 321}
+    rows = [(f"{lang}{i}", lang, 100, 500 + i % 50, 0 if i else 300, 0, i % 9) for lang, n in sizes.items() for i in range(n + 1)]
+    measured = spark.createDataFrame(rows, "doc_id string, lang string, " + ", ".join(f"{m} bigint" for m in quality_rules.MEASURES))
+    labels = measured.where("n_symbols = 0").selectExpr("doc_id", "1 AS quality")
+    cutoffs = quality_rules.choose_cutoffs(measured, labels)
+    found = {r.stratum: sum(r[rule] is not None for rule in quality_rules.RULES) for r in cutoffs.collect()}
+    assert found == {"=en": 4, "=de": 1, "=fr": 1}
+    kept = {r.doc_id for r in quality_rules.apply_rules(measured, cutoffs).where("kept").collect()}
+    assert {f"{lang}0" for lang in sizes} & kept == {"es0"}
+    assert sum(f"en{i}" not in kept for i in range(1, 2077)) <= 20
+
+
 def test_no_rows_and_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     assert quality_rules.filter_documents(spark.createDataFrame([], SCHEMA), labels).count() == 0
