@@ -8,11 +8,16 @@ results stay small; the operators themselves return the texts.
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline.llm import (decontamination, language_id, line_dedup, mixing, perplexity, quality_rules, simhash,
-                          substring_dedup, toxicity)
+from firnline import storage
+from firnline.llm import (collocations, decontamination, language_id, line_dedup, mixing, perplexity, quality_rules,
+                          simhash, substring_dedup, token_files, toxicity)
 from firnline.sources.tables import read_table
 
 
@@ -81,3 +86,21 @@ def model_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
     return perplexity.classify(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"),
                                keep=["doc_id", "lang"])
+
+
+def token_spans(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's ids lie in newly written token files, their number and a checksum, read from the files.
+
+    ``tokenizer`` is the path of a tokenizer definition that the session's
+    driver can read; the default is the byte-level one in ``TOKENIZER_DIR``.
+    """
+    definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
+    path = f"{storage.table_dir(spark, 'token_files')}/{uuid.uuid4().hex}"
+    token_files.write_tokens(read_table(spark, base_dir, "documents"), path, definition)
+    return token_files.read_documents(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than chance."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
