@@ -16,6 +16,7 @@ collected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -52,10 +53,13 @@ def _parse(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 @dataclass(frozen=True)
 class BitTable:
-    """A set of keys of fixed size that may also hold others."""
+    """A set of keys of fixed size that may also hold others. It travels to the tasks compressed."""
 
     bits: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        return _unpacked, (zlib.compress(self.bits.tobytes(), 1),)
+
     @classmethod
     def of(cls, keys: DataFrame) -> BitTable:
         """Gather ``key`` of all rows; at most the table itself comes to the driver."""
@@ -73,6 +77,10 @@ class BitTable:
         return self.bits[(place >> np.uint64(6)).view(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) != 0
 
 
+def _unpacked(packed: bytes) -> BitTable:
+    return BitTable(np.frombuffer(zlib.decompress(packed), np.uint64))
+
+
 @dataclass(frozen=True)
 class Frontier:
     """What tasks need to know: frequent words, expanded words, words expanded before, frequent phrases so far."""
