@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firnline.functions.vectors import mean_vector
-
 
 def visits(activity: DataFrame, slopes: DataFrame, slope_cols: list[str]) -> DataFrame:
     """Activity rows that hit a valid slope: ``(persona_guid, pid, *slope_cols)``."""
@@ -24,12 +22,13 @@ def seen_items(activity: DataFrame, slopes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits")))
 
 
-def user_centroids(activity: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
-    """Element-wise mean of the visited slope vectors per user; repeats weigh again."""
-    v = visits(activity, vectors, ["metric_data"])
-    return v.groupBy("persona_guid").agg(
-        mean_vector("metric_data", dim).alias("centroid"), F.count(F.lit(1)).alias("visits")
-    )
+def user_centroids(seen: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
+    """Element-wise mean of the visited slope vectors per user; every visit counts."""
+    weighted = seen.join(vectors.select("pid", "metric_data"), "pid")
+    total = F.sum("visits")
+    return weighted.groupBy("persona_guid").agg(
+        F.array(*[F.sum(F.col("metric_data")[i] * F.col("visits")) / total for i in range(dim)]).alias("centroid"),
+        total.alias("visits"))
 
 
 def usual_region(seen: DataFrame, slopes: DataFrame) -> DataFrame:

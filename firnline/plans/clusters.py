@@ -42,8 +42,8 @@ class ClusterInputs(SlopeInputs):
     @cached_property
     def cluster_visits(self) -> DataFrame:
         """Visits per (user, cluster)."""
-        v = self.activity.select("persona_guid", F.col("id").alias("pid")).join(self.labels, "pid")
-        return v.groupBy("persona_guid", "cluster_id").agg(F.count(F.lit(1)).alias("visits"))
+        return (self.seen.join(self.labels, "pid").groupBy("persona_guid", "cluster_id")
+                .agg(F.sum("visits").alias("visits")))
 
     @cached_property
     def affinity(self) -> DataFrame:
@@ -213,6 +213,7 @@ def suggested_vs_seen(spark: SparkSession, base_dir: str,
 def recommendation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nightly table of centroid and weighted-cluster recommendations for every user."""
     inp = ClusterInputs(spark, base_dir)
+    inp.store_visits()
     cen = centroid_recommendations(inp).select(
         "persona_guid", F.lit("centroid").alias("method"), "rank", "pid")
     clu = weighted_cluster_recommendations(inp).select(

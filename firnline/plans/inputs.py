@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firnline import storage
 from firnline.operators import features, profiles
 from firnline.sources import activity, flat_catalog, json_catalog, visit_log
 from firnline.sources.tables import read_table
@@ -52,9 +53,15 @@ class SlopeInputs:
     def seen(self) -> DataFrame:
         return profiles.seen_items(self.activity, self.slopes)
 
+    def store_visits(self) -> None:
+        """Store each user's visits per slope, for jobs that read them several times: uploads are then parsed once."""
+        if "_stored" not in self.__dict__:
+            storage.checkpoint_dir(self.spark)
+            self._stored = self.seen = self.seen.checkpoint()
+
     @cached_property
     def centroids(self) -> DataFrame:
-        return profiles.user_centroids(self.activity, self.vectors, DIM)
+        return profiles.user_centroids(self.seen, self.vectors, DIM)
 
     @cached_property
     def usual_region(self) -> DataFrame:

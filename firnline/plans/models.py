@@ -119,7 +119,7 @@ def affinity_propagation(spark: SparkSession, base_dir: str, neighbours: int = 1
     storage.checkpoint_dir(spark)
     vec = _vectors(spark, base_dir).checkpoint()
     nn = neighbors.nearest(vec, vec.select(F.col("pid").alias("k"), "metric_data"),
-                           query_keys=["pid"], query_vec="metric_data", item_key="k",
+                           query_key="pid", query_vec="metric_data", item_key="k",
                            item_vec="metric_data", k=neighbours, dim=DIM, exclude_self=True)
     edges = nn.select(F.col("pid").alias("i"), "k", (-F.col("distance") * F.col("distance"))
                       .alias("s"))

@@ -100,6 +100,7 @@ def centroid_recommendations(
     """Per user, the n valid slopes nearest the user's centroid (exact)."""
     if exclude not in EXCLUDE_MODES:
         raise ValueError(f"exclude must be one of {EXCLUDE_MODES}")
+    inp.store_visits()
     queries = inp.centroids.select("persona_guid", "centroid")
     if users is not None:
         queries = queries.where(F.col("persona_guid").isin(list(users)))
@@ -109,10 +110,10 @@ def centroid_recommendations(
     match_on = None
     if regional:
         queries = queries.join(inp.usual_region.select("persona_guid", "region_id"), "persona_guid")
-        match_on = [("region_id", "region_id")]
+        match_on = ("region_id", "region_id")
     pairs = inp.seen.select("persona_guid", "pid") if exclude == "own" else None
     return neighbors.nearest(
-        queries, candidates, query_keys=["persona_guid"], query_vec="centroid",
+        queries, candidates, query_key="persona_guid", query_vec="centroid",
         item_key="pid", item_vec="metric_data", k=n, dim=DIM, match_on=match_on,
         exclude_pairs=pairs, ties="row",
     ).select("persona_guid", "rank", "pid", "distance")
