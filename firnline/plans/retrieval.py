@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline import storage
-from firnline.operators import chunking, retrieval, text_models
+from firnline.operators import chunking, retrieval, text_models, vector_index
 from firnline.sources import documents
 from firnline.sources.tables import read_table
 
@@ -112,3 +112,31 @@ def build_text_index(spark: SparkSession, base_dir: str) -> DataFrame:
     collection, index = update_index(None, None, first)
     collection, index = update_index(collection, index, rest)
     return index.select("id", "chunk_index", "chunk")
+
+
+def search_embeddings(spark: SparkSession, base_dir: str, k: int = 10, exact: bool = False) -> DataFrame:
+    """For every stored embedding, the ``k`` most similar others, from a newly stored vector index.
+
+    Later searches can reuse the index by its name, ``embedding_index``.
+    """
+    embeddings = read_table(spark, base_dir, "embeddings")
+    index = vector_index.build_index(embeddings, "embedding_index", key="vec_id", vector="embedding", k=k)
+    found = index.search(index.blocks, k, exact=exact, skip_same_key=True)
+    return found.select(F.col("query").alias("vec_id"), "rank", F.col("match").alias("match_id"), "similarity")
+
+
+def search_chunk_vectors(spark: SparkSession, base_dir: str, k: int = 5, exact: bool = False, model=None) -> DataFrame:
+    """For every question, the ``k`` chunks of the text index whose vectors are most similar to the question's.
+
+    The text index is built from the feed if there is none yet. Questions that
+    the model gives no direction, such as empty ones, have no rows.
+    """
+    chunks = storage.read_current(spark, INDEX_TABLE)
+    if chunks is None:
+        build_text_index(spark, base_dir)
+        chunks = storage.read_current(spark, INDEX_TABLE)
+    keyed = chunks.select(F.struct("id", "chunk_index").alias("key"), "embedding")
+    index = vector_index.build_index(keyed, "chunk_vector_index", key="key", vector="embedding", k=k)
+    asked = _questions(spark, base_dir).select("question_id", text_models.embed_column(model)(F.col("question")).alias("embedding"))
+    found = index.search(index.pack(asked, "question_id", "embedding"), k, exact=exact)
+    return found.select(F.col("query").alias("question_id"), "rank", "match.id", "match.chunk_index", "similarity")
