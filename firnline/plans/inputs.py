@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firnline import storage
 from firnline.operators import features, profiles
-from firnline.sources import activity, flat_catalog, json_catalog, visit_log
+from firnline.sources import activity, erasures, flat_catalog, json_catalog, visit_log
 from firnline.sources.tables import read_table
 
 DIM = features.DIM
@@ -33,7 +33,8 @@ class SlopeInputs:
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "track_batches")
+        """All uploads but those of erased users."""
+        return erasures.without_erased(read_table(self.spark, self.base_dir, "track_batches"))
 
     @cached_property
     def activity(self) -> DataFrame:

@@ -14,7 +14,8 @@ from firnline import storage
 from firnline.operators import features, neighbors, profiles
 from firnline.plans.inputs import DIM, SlopeInputs
 from firnline.sources import activity as activity_source
-from firnline.sources import json_catalog
+from firnline.sources import erasures, json_catalog
+from firnline.sources.tables import read_table
 
 EXCLUDE_MODES = ("any_user", "own", "none")
 
@@ -144,21 +145,41 @@ def recommendation_details(spark: SparkSession, base_dir: str) -> DataFrame:
         "height_difference", "duration", "distance")
 
 
+PER_USER_TABLES = ("centroid_recommendations", "recommendation_report", "seen_items")
+
+
+def _delete_users(inp: SlopeInputs, gone: DataFrame) -> DataFrame:
+    """Write new versions of the activity table and of all stored per-user results, without the users ``gone``."""
+    kept = inp.activity.join(gone, "persona_guid", "left_anti").select(*activity_source.ACTIVITY_COLUMNS)
+    for table in PER_USER_TABLES:
+        current = storage.read_current(inp.spark, table)
+        if current is not None:
+            storage.publish(current.join(gone, "persona_guid", "left_anti"), table)
+    return storage.publish(kept, "activity")
+
+
 def delete_user_history(spark: SparkSession, base_dir: str,
                         users: list[str] | None = None) -> DataFrame:
     """Remove users from the activity data and from every stored per-user result.
 
     Writes a new version of the activity table without the listed users (exact
     match) and new versions of the stored seen-slope, recommendation and report
-    tables when they exist. The input tables are never rewritten.
+    tables when they exist. The input tables are never rewritten. Where the
+    session names an erasure ledger, the users are entered there, so that no
+    later job returns them.
     """
-    users = list(users or [])
-    gone = spark.createDataFrame([(u,) for u in users], "persona_guid string")
-    inp = SlopeInputs(spark, base_dir)
-    kept = inp.activity.join(F.broadcast(gone), "persona_guid", "left_anti").select(
-        *activity_source.ACTIVITY_COLUMNS)
-    for table in ("centroid_recommendations", "recommendation_report", "seen_items"):
-        current = storage.read_current(spark, table)
-        if current is not None:
-            storage.publish(current.join(F.broadcast(gone), "persona_guid", "left_anti"), table)
-    return storage.publish(kept, "activity")
+    gone = spark.createDataFrame([(u,) for u in users or []], "persona_guid string")
+    if erasures.ledger(spark) is not None:
+        erasures.record(gone)
+    return _delete_users(SlopeInputs(spark, base_dir), gone)
+
+
+def honour_erasure_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delete the history of every user in ``erasure_requests`` and return the activity that stays.
+
+    Works as ``delete_user_history``; requests without a user are ignored.
+    """
+    gone = read_table(spark, base_dir, "erasure_requests").where("persona_guid IS NOT NULL").select("persona_guid").distinct()
+    if erasures.ledger(spark) is not None:
+        erasures.record(gone)
+    return _delete_users(SlopeInputs(spark, base_dir), gone)

@@ -17,6 +17,8 @@ ACTIVITY_COLUMNS = [
     "batch_id", "persona_guid", "id", "ski_area_id", "type", "start", "end", "distance",
     "speed", "completion_percentage",
 ]
+ACTIVITY_SCHEMA = ("batch_id bigint, persona_guid string, id bigint, ski_area_id string, type string, "
+                   "start timestamp_ntz, end timestamp_ntz, distance double, speed double, completion_percentage int")
 
 
 def _wall_clock(text: Column) -> Column:

@@ -14,6 +14,7 @@ micro-batches. Each micro-batch is handled by ``foreachBatch``:
 Writes of a micro-batch overwrite only its own epoch folder, so a micro-batch
 replayed after a crash rewrites the same rows instead of adding them twice;
 the anti-join of step 2 only looks at earlier epochs for the same reason.
+Folders whose write did not end are not read: their micro-batch is replayed.
 Progress (which files were read) lives in the stream's checkpoint folder.
 """
 
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firnline import storage
-from firnline.sources.activity import split_uploads
+from firnline.sources import erasures
+from firnline.sources.activity import ACTIVITY_SCHEMA, split_uploads
 
 UPLOAD_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -38,23 +40,31 @@ def _epoch_path(root: str, table: str, epoch: int) -> str:
     return f"{root}/{table}/epoch={epoch}"
 
 
-def _earlier_ids(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    if not storage.exists(spark, f"{root}/uploads"):
-        return None
-    return spark.read.parquet(f"{root}/uploads").where(F.col("epoch") < F.lit(epoch)).select("batch_id")
+def _epochs(spark: SparkSession, root: str, table: str) -> set[int]:
+    """The epochs of a table whose write ended."""
+    return {int(path.rpartition("=")[2]) for path in storage.committed_versions(spark, f"{root}/{table}")}
+
+
+def _read(spark: SparkSession, root: str, table: str, epochs: set[int], schema: str) -> DataFrame:
+    paths = [_epoch_path(root, table, epoch) for epoch in sorted(epochs)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").parquet(path)
 
 
 def process_micro_batch(batch: DataFrame, epoch: int, root: str) -> None:
+    """Add the uploads of a micro-batch that no earlier one has brought; the list of their ids is written last."""
     spark = batch.sparkSession
-    once = batch.dropDuplicates(["batch_id"])
-    earlier = _earlier_ids(spark, root, epoch)
-    if earlier is not None:
-        once = once.join(earlier, "batch_id", "left_anti")
-    once = once.checkpoint()
+    storage.checkpoint_dir(spark)
+    before = {e for e in _epochs(spark, root, "uploads") if e < epoch}
+    earlier = _read(spark, root, "uploads", before, "batch_id bigint")
+    once = batch.dropDuplicates(["batch_id"]).join(earlier, "batch_id", "left_anti").checkpoint()
     rows, bad = split_uploads(once, dedupe=False)
-    rows.write.mode("overwrite").parquet(_epoch_path(root, "activity", epoch))
-    bad.write.mode("overwrite").parquet(_epoch_path(root, "quarantine", epoch))
-    once.select("batch_id").write.mode("overwrite").parquet(_epoch_path(root, "uploads", epoch))
+    _write(rows, _epoch_path(root, "activity", epoch))
+    _write(bad, _epoch_path(root, "quarantine", epoch))
+    _write(once.select("batch_id"), _epoch_path(root, "uploads", epoch))
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
@@ -72,5 +82,6 @@ def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
 
 
 def read_activity(spark: SparkSession, root: str) -> DataFrame:
-    """The ingested activity rows (all epochs)."""
-    return spark.read.parquet(f"{root}/activity").drop("epoch")
+    """The ingested activity rows of all micro-batches that were written whole, without erased users."""
+    whole = _epochs(spark, root, "uploads") & _epochs(spark, root, "activity")
+    return erasures.without_erased(_read(spark, root, "activity", whole, ACTIVITY_SCHEMA))
