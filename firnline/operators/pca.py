@@ -17,6 +17,7 @@ from firnline.functions.vectors import dot
 
 
 def fit(vectors: DataFrame, vec: str, dim: int, n_components: int = 2):
+    """Return mean, components and eigenvalues; all zeros where there are no vectors."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(F.col(vec)[i]).alias(f"s{i}") for i in range(dim)]
     aggs += [F.sum(F.col(vec)[i] * F.col(vec)[j]).alias(f"p{i}_{j}")
@@ -24,7 +25,7 @@ def fit(vectors: DataFrame, vec: str, dim: int, n_components: int = 2):
     row = vectors.agg(*aggs).first()
     n = row["n"]
     if not n:
-        return None, None, None
+        return np.zeros(dim), np.zeros((n_components, dim)), np.zeros(n_components)
     mean = np.array([row[f"s{i}"] / n for i in range(dim)])
     second = np.zeros((dim, dim))
     for i in range(dim):

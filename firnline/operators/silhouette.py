@@ -35,7 +35,9 @@ def silhouettes(points: DataFrame, key: str, vec: str, labels: str, n_sets: int,
     left = grouped.select(F.col("_b").alias("lb"), F.col("_m").alias("lm"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("rb"))
     right = grouped.select(F.col("_b").alias("rb"), F.col("_m").alias("rm"))
-    tiles = left.join(right, "rb").repartition(max(1, blocks * blocks)).select("lm", "rm")
+    # Each task works through many tiles; their number, not that of the tiles, follows the cluster.
+    tasks = min(blocks * blocks, 4 * spark.sparkContext.defaultParallelism)
+    tiles = left.join(right, "rb").repartition(tasks).select("lm", "rm")
 
     def tile_sums(batches):
         for pdf in batches:

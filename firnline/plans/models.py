@@ -2,13 +2,9 @@
 
 * ``kmeans_grid_search`` fits seeded k-means for k = 2..10 in shared passes
   and scores each with the exact silhouette.
-* ``minibatch_kmeans`` updates centres from seeded hash samples of the slopes
-  (Sculley, 2010): per step only a sample is assigned and aggregated.
-* ``birch_clustering`` summarises slopes into grid-cell cluster features
-  (count, linear sum, square sum; Zhang et al., 1996) and merges the summaries
-  into six clusters with a count-weighted k-means.
-* ``affinity_propagation`` passes responsibilities and availabilities over a
-  sparse graph of each slope's nearest neighbours (Frey and Dueck, 2007).
+* ``minibatch_kmeans`` updates centres from small batches drawn in one scan.
+* ``birch_clustering`` merges the slopes' clustering features into six clusters.
+* ``affinity_propagation`` finds exemplars by message passing.
 * ``compare_models`` scores the slopes under every stored model of a project in
   one pass and ranks the models by error; ``score_deployed_model`` labels the
   slopes with the stored model that the deployment table currently names.
@@ -24,9 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firnline import storage
-from firnline.functions.draws import seeded_uniform
-from firnline.functions.vectors import squared_l2
-from firnline.operators import kmeans, neighbors, silhouette
+from firnline.operators import exemplars, kmeans, minibatch, silhouette, summaries
 from firnline.plans.inputs import DIM, SlopeInputs
 from firnline.sources.tables import read_table
 
@@ -60,108 +54,34 @@ def kmeans_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def minibatch_kmeans(spark: SparkSession, base_dir: str, batch_size: int = 100, steps: int = 20,
                      seed: int = 3) -> DataFrame:
-    """Labels ``(k, pid, cluster_id)`` for k in 2..10 from mini-batch k-means."""
-    vec = _vectors(spark, base_dir).persist()
-    n = vec.count()
-    if n == 0:
+    """Labels ``(k, pid, cluster_id)`` for k in 2..10, fitted from ``steps`` batches of about ``batch_size`` slopes."""
+    vec = _vectors(spark, base_dir)
+    batches = minibatch.draw_batches(vec, "pid", "metric_data", batch_size, steps, seed)
+    if not batches:
         return spark.createDataFrame([], "k int, pid bigint, cluster_id int")
-    ks = sorted({min(k, n) for k in GRID})
-    seeds = [list(r["metric_data"]) for r in vec.orderBy("pid").limit(max(ks)).collect()]
-    centres = {k: [list(c) for c in seeds[:k]] for k in ks}
-    counts = {k: [0] * k for k in ks}
-    frac = min(1.0, batch_size / n)
-    for step in range(steps):
-        sample = vec.where(seeded_uniform(seed, F.lit(step), "pid") < F.lit(frac))
-        stacked = sample.select("metric_data", F.explode(F.array(*[
-            F.struct(F.lit(k).alias("k"), kmeans.assign(F.col("metric_data"), centres[k], DIM)
-                     .alias("c")) for k in ks])).alias("kc"))
-        agg = stacked.groupBy(F.col("kc.k").alias("k"), F.col("kc.c").alias("c")).agg(
-            F.count(F.lit(1)).alias("m"),
-            *[F.sum(F.col("metric_data")[i]).alias(f"s{i}") for i in range(DIM)])
-        for r in agg.collect():
-            k, c, m = r["k"], r["c"], r["m"]
-            counts[k][c] += m
-            rate = m / counts[k][c]
-            mean = [r[f"s{i}"] / m for i in range(DIM)]
-            centres[k][c] = [x + rate * (y - x) for x, y in zip(centres[k][c], mean)]
-    vec.unpersist()
+    centres = {k: minibatch.fit(batches, k) for k in GRID}
+    centres = {k: held for k, held in centres.items() if len(held) == k} or {len(centres[GRID[0]]): centres[GRID[0]]}
     kmeans.store_centres(spark, centres, "minibatch_centres")
-    out = None
-    for k in ks:
-        lab = kmeans.label(vec, centres[k], DIM).select(F.lit(k).alias("k"), "pid", "cluster_id")
-        out = lab if out is None else out.unionByName(lab)
-    return out
+    labels = F.array(*[F.struct(F.lit(k).alias("k"), kmeans.assign(F.col("metric_data"), held, DIM).cast("int").alias("cluster_id"))
+                       for k, held in centres.items()])
+    return vec.select("pid", F.explode(labels).alias("_l")).select("_l.k", "pid", "_l.cluster_id")
 
 
-def birch_clustering(spark: SparkSession, base_dir: str, clusters: int = 6,
-                     threshold: float = 0.1) -> DataFrame:
-    """``(pid, cluster_id)``: grid-cell summaries merged into ``clusters`` groups."""
+def birch_clustering(spark: SparkSession, base_dir: str, clusters: int = 6, radius: float = 0.05) -> DataFrame:
+    """``(pid, cluster_id)``: summaries within ``radius``, joined to ``clusters`` groups, and each slope's nearest one."""
     vec = _vectors(spark, base_dir)
-    cell = F.concat_ws(":", *[F.floor(F.col("metric_data")[i] / F.lit(threshold)).cast("string")
-                              for i in range(DIM)])
-    cf = vec.groupBy(cell.alias("cell")).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.col("metric_data")[i]).alias(f"ls{i}") for i in range(DIM)],
-        F.sum(squared_l2(F.col("metric_data"), F.array(*[F.lit(0.0)] * DIM), DIM)).alias("ss"))
-    summaries = cf.select(F.col("cell").alias("pid"), "n", F.array(
-        *[F.col(f"ls{i}") / F.col("n") for i in range(DIM)]).alias("metric_data"))
-    summaries = summaries.persist()
-    storage.publish(cf, "birch_features")
-    centres = kmeans.fit_seeded(summaries, [clusters], DIM, weight="n")[clusters]
-    summaries.unpersist()
+    stored = storage.publish(summaries.summarise(vec, "metric_data", DIM, radius), "birch_features")
+    rows = np.array([(r["n"], r["squares"], *r["sums"]) for r in stored.collect()], float).reshape(-1, DIM + 2)
+    centres = sorted(summaries.join_features(rows, clusters).tolist())
     kmeans.store_centres(spark, {clusters: centres}, "birch_centres")
     return kmeans.label(vec, centres, DIM)
 
 
-def affinity_propagation(spark: SparkSession, base_dir: str, neighbours: int = 10,
-                         iterations: int = 8, damping: float = 0.5) -> DataFrame:
+def affinity_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(pid, cluster_id)`` where cluster_id is the pid of the slope's exemplar."""
-    storage.checkpoint_dir(spark)
-    vec = _vectors(spark, base_dir).checkpoint()
-    nn = neighbors.nearest(vec, vec.select(F.col("pid").alias("k"), "metric_data"),
-                           query_key="pid", query_vec="metric_data", item_key="k",
-                           item_vec="metric_data", k=neighbours, dim=DIM, exclude_self=True)
-    edges = nn.select(F.col("pid").alias("i"), "k", (-F.col("distance") * F.col("distance"))
-                      .alias("s"))
-    # Symmetrise, then add self edges whose similarity is the median (the preference).
-    edges = edges.unionByName(edges.select(F.col("k").alias("i"), F.col("i").alias("k"), "s"))
-    edges = edges.groupBy("i", "k").agg(F.max("s").alias("s"))
-    pref = edges.agg(F.percentile_approx("s", 0.5)).first()[0] or 0.0
-    edges = edges.unionByName(vec.select(F.col("pid").alias("i"), F.col("pid").alias("k"),
-                                         F.lit(float(pref)).alias("s")))
-    # A tiny deterministic jitter breaks exact ties between equal similarities.
-    edges = edges.withColumn("s", F.col("s") + F.lit(1e-12) * seeded_uniform(0, "i", "k"))
-    state = edges.withColumn("r", F.lit(0.0)).withColumn("a", F.lit(0.0)).checkpoint()
-    for _ in range(iterations):
-        v = state.withColumn("v", F.col("a") + F.col("s"))
-        top = v.groupBy("i").agg(F.max_by("k", "v").alias("k1"), F.max("v").alias("m1"))
-        second = (v.join(top, "i").where(F.col("k") != F.col("k1"))
-                  .groupBy("i").agg(F.max("v").alias("m2")))
-        r_new = (v.join(top, "i").join(second, "i", "left")
-                 .withColumn("rn", F.col("s") - F.when(F.col("k") == F.col("k1"),
-                                                        F.coalesce("m2", F.lit(-1e300)))
-                             .otherwise(F.col("m1")))
-                 .withColumn("r", F.lit(damping) * F.col("r") + F.lit(1 - damping) * F.col("rn"))
-                 .select("i", "k", "s", "r", "a"))
-        pos = r_new.where(F.col("i") != F.col("k")).groupBy("k").agg(
-            F.sum(F.greatest("r", F.lit(0.0))).alias("pos"))
-        self_r = r_new.where(F.col("i") == F.col("k")).select("k", F.col("r").alias("rkk"))
-        a_new = (r_new.join(pos, "k", "left").join(self_r, "k", "left")
-                 .withColumn("pos", F.coalesce("pos", F.lit(0.0)))
-                 .withColumn("an", F.when(F.col("i") == F.col("k"), F.col("pos")).otherwise(
-                     F.least(F.lit(0.0), F.col("rkk") + F.col("pos")
-                             - F.greatest("r", F.lit(0.0)))))
-                 .withColumn("a", F.lit(damping) * F.col("a") + F.lit(1 - damping) * F.col("an"))
-                 .select("i", "k", "s", "r", "a"))
-        state = a_new.checkpoint()
-    exemplars = state.where((F.col("i") == F.col("k")) & (F.col("r") + F.col("a") > 0)).select(
-        F.col("k").alias("ex"))
-    # An exemplar stands for itself; every other slope joins its most similar exemplar.
-    choice = (state.join(exemplars, state.k == exemplars.ex)
-              .groupBy("i").agg(F.max_by("k", F.struct(F.col("i") == F.col("k"), "s")).alias("cluster")))
-    out = vec.select(F.col("pid").alias("i")).join(choice, "i", "left")
-    return out.select(F.col("i").alias("pid"),
-                      F.coalesce("cluster", F.col("i")).cast("bigint").alias("cluster_id"))
+    vec = _vectors(spark, base_dir)
+    found = exemplars.find_exemplars(vec, "pid", "metric_data", DIM)
+    return exemplars.join_exemplars(vec, "pid", "metric_data", DIM, found)
 
 
 def usable_models(models: DataFrame, project: str) -> DataFrame:
