@@ -1,8 +1,9 @@
-"""Pluggable text models: embedding and chat generation run as Arrow-batched UDFs.
+"""Pluggable text models: embedding and chat generation in batches inside the tasks.
 
-A caller supplies a model as a plain Python callable over a batch (a pandas
-Series of texts in, a list of vectors or answers out); Spark ships it to the
-executors and applies it batch by batch. The defaults work offline:
+A caller supplies a function that loads a model and returns a function of a
+batch: an array of texts in, a matrix of vectors out for embedding, and a list of
+answers out for chat. Only the loading function travels; each Python worker loads
+an embedding model once and keeps it for all its tasks. The defaults work offline:
 
 * ``hashed_embedder``: token counts hashed into a fixed number of buckets and
   L2-normalised (lexical, not semantic).
@@ -13,16 +14,20 @@ executors and applies it batch by batch. The defaults work offline:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import regex
 import xxhash
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firnline import storage
+
 _TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 HASH_DIM = 256
 MAX_ANSWER_TOKENS = 100
@@ -32,33 +37,26 @@ def text_tokens(text: str | None) -> list[str]:
     return [] if not text else _TOKEN.findall(text.lower())
 
 
-def hashed_embedder(dim: int = HASH_DIM) -> Callable[[pd.Series], list]:
-    def embed(texts: pd.Series) -> list:
-        out = []
-        for t in texts:
-            v = np.zeros(dim)
-            for tok in text_tokens(t):
-                v[xxhash.xxh64_intdigest(tok) % dim] += 1.0
-            n = np.linalg.norm(v)
-            out.append((v / n if n > 0 else v).tolist())
-        return out
+def hashed_embedder(dim: int = HASH_DIM) -> Callable[[np.ndarray], np.ndarray]:
+    def embed(texts: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(texts), dim))
+        for vector, text in zip(out, texts):
+            for token in text_tokens(text):
+                vector[xxhash.xxh64_intdigest(token) % dim] += 1.0
+        norms = np.linalg.norm(out, axis=1, keepdims=True)
+        return out / np.where(norms > 0, norms, 1)
 
     return embed
 
 
-def embed_column(model: Callable[[pd.Series], list] | None = None):
-    model = model or hashed_embedder()
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def _embed(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(map(float, v)) for v in model(texts)])
-
-    return _embed
+def embed_column(load: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None, batch_size: int = 256):
+    """Column function that embeds texts with the model that ``load`` returns."""
+    return predict_batch_udf(load or hashed_embedder, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size)
 
 
 def extractive_generator(max_tokens: int = MAX_ANSWER_TOKENS):
     """Stand-in chat model: best-overlapping context sentence, at most ``max_tokens`` words."""
-    def generate(messages: pd.Series) -> list[str]:
+    def generate(messages: Iterable) -> list[str]:
         out = []
         for msgs in messages:
             user = next((m["content"] for m in msgs if m["role"] == "user"), "")
@@ -73,13 +71,35 @@ def extractive_generator(max_tokens: int = MAX_ANSWER_TOKENS):
     return generate
 
 
-def generate_answers(prompts: DataFrame, model=None) -> DataFrame:
-    """``(question_id, answer)`` from ``(question_id, messages)`` with a chat model."""
-    model = model or extractive_generator()
-
-    def run(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"question_id": pdf["question_id"],
-                                "answer": model(pdf["messages"])})
-
-    return prompts.mapInPandas(run, "question_id bigint, answer string")
+def generate_answers(prompts: DataFrame, load: Callable[[], Callable] | None = None, *, model: str = "extractive",
+                     store: str | None = None) -> DataFrame:
+    """``(question_id, answer)`` from ``(question_id, messages)``; the model sees each distinct prompt once.
+
+    With ``store``, answers are kept in a table of that name by a digest of the
+    prompt and the name ``model``; later runs ask the model only about new
+    prompts. A changed model needs a new name.
+    """
+    load = load or extractive_generator
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        answer = load()
+        for rows in batches:
+            yield pd.DataFrame({"digest": rows["digest"], "answer": answer(rows["messages"])})
+
+    digest = F.sha2(F.concat_ws("\n", F.lit(model), F.to_json("messages")), 256)
+    keyed = prompts.select("question_id", "messages", digest.alias("digest"))
+    new = keyed.groupBy("digest").agg(F.first("messages").alias("messages"))
+    schema = "digest string, answer string"
+    if store is None:
+        answers = new.mapInPandas(run, schema)
+    else:
+        spark = prompts.sparkSession
+        folder = storage.table_dir(spark, store)
+        paths = list(storage.committed_versions(spark, folder))
+        if paths:
+            new = new.join(spark.read.schema(schema).parquet(*paths), "digest", "left_anti")
+        added = f"{folder}/{uuid.uuid4().hex}"
+        new.mapInPandas(run, schema).write.parquet(added)
+        # Two runs at the same time can both answer a prompt.
+        answers = spark.read.schema(schema).parquet(*paths, added).groupBy("digest").agg(F.min("answer").alias("answer"))
+    return keyed.join(answers, "digest").select("question_id", "answer")

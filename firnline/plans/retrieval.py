@@ -52,9 +52,14 @@ def build_rag_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     return retrieval.prompts(aggregate_context(spark, base_dir), _questions(spark, base_dir))
 
 
-def rag_generate(spark: SparkSession, base_dir: str, model=None) -> DataFrame:
-    """One answer per question (at most 100 tokens) from its prompt with a chat model."""
-    return text_models.generate_answers(build_rag_prompts(spark, base_dir), model)
+def rag_generate(spark: SparkSession, base_dir: str, load_model=None, model: str | None = None) -> DataFrame:
+    """One answer per question (at most 100 tokens) from its prompt with a chat model.
+
+    Answers are stored by prompt and model name (``model``), and asked for once.
+    """
+    if load_model is not None and model is None:
+        raise ValueError("a caller's model needs a name, under which its answers are stored")
+    return text_models.generate_answers(build_rag_prompts(spark, base_dir), load_model, model=model or "extractive", store="answers")
 
 
 def embed_text(spark: SparkSession, base_dir: str, model=None) -> DataFrame:

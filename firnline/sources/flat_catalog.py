@@ -59,10 +59,35 @@ def with_surrogate_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
-def load_flat_catalog(raw: DataFrame) -> DataFrame:
-    """Typed catalogue with a dense surrogate id, written as a new table version."""
-    typed = with_surrogate_ids(typed_flat_catalog(raw))
-    return storage.publish(typed, "flat_catalog", sort_by=["id"])
+def with_lasting_ids(df: DataFrame, registry: str, id_col: str = "id") -> DataFrame:
+    """Number the rows as before: known rows keep the id of the stored ``registry``, new ones follow on.
+
+    Rows are known by a digest of all their values; equal rows are told apart by
+    a count. While no rows vanish, the ids are exactly 1..n. Writes a new version
+    of the registry.
+    """
+    digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    copy = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
+    rows = df.withColumn("_digest", digest).withColumn("_copy", copy)
+    known = storage.read_current(df.sparkSession, registry)
+    last = known.agg(F.max("_id")).first()[0] or 0 if known is not None else 0
+    new = rows.select("_digest", "_copy")
+    if known is not None:
+        new = new.join(known, ["_digest", "_copy"], "left_anti")
+    storage.checkpoint_dir(df.sparkSession)
+    new = with_surrogate_ids(new.checkpoint(), "_id").withColumn("_id", F.col("_id") + F.lit(last))
+    stored = storage.publish(new if known is None else known.unionByName(new), registry)
+    return rows.join(stored, ["_digest", "_copy"]).select(F.col("_id").alias(id_col), *df.columns)
+
+
+def load_flat_catalog(raw: DataFrame, registry: str | None = None) -> DataFrame:
+    """Typed catalogue with a dense surrogate id, written as a new table version.
+
+    With a ``registry``, rows keep their ids from one load to the next.
+    """
+    typed = typed_flat_catalog(raw)
+    numbered = with_lasting_ids(typed, registry) if registry else with_surrogate_ids(typed)
+    return storage.publish(numbered, "flat_catalog", sort_by=["id"])
 
 
 def dedupe_by_key(df: DataFrame, key: str, value_cols: list[str]) -> tuple[DataFrame, DataFrame]:

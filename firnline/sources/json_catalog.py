@@ -89,7 +89,7 @@ def valid_slopes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_catalog(docs: DataFrame) -> DataFrame:
-    """Snapshot of valid slopes, files sorted by pid for lookups; conflicts reported."""
+    """Snapshot of valid slopes, bucketed by pid for lookups and joins; conflicts reported."""
     valid, conflicts = valid_slopes(docs)
     storage.publish(conflicts, "slope_conflicts")
-    return storage.publish(valid.select(*SLOPE_COLUMNS), "slopes", sort_by=["pid"])
+    return storage.publish(valid.select(*SLOPE_COLUMNS), "slopes", bucket_by="pid")

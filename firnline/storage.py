@@ -85,17 +85,26 @@ def publish(
     *,
     sort_by: list[str] | None = None,
     partitions: int | None = None,
+    bucket_by: str | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and make it current.
 
     ``sort_by`` range-partitions and sorts the files by those columns so that
-    Parquet min/max statistics make key lookups skip most files. Returns the
-    written table read back, which also cuts the lineage of ``df``.
+    Parquet min/max statistics make key lookups skip most files. ``bucket_by``
+    hashes rows to sorted buckets by that column instead, one for each shuffle
+    partition, so that joins and groupings by it need no shuffle of the table.
+    Returns the written table read back, which also cuts the lineage of ``df``.
     """
     spark = df.sparkSession
     version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir(spark, name)}/{version}"
     out = df
+    if bucket_by:
+        buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{version.replace('-', '_')}"
+        # One task writes a bucket, so that it is one file and its order is known.
+        (out.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+         .option("path", path).format("parquet").saveAsTable(table))
+        return spark.table(table)
     if sort_by:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
