@@ -79,9 +79,16 @@ class ClusterInputs(SlopeInputs):
                            F.col("_b.score").alias("score"))
 
 
+BLOCK_SLOPES = 500              # slopes in a row that users draw from
+
+
 def cluster_random_picks(inp: ClusterInputs, user_clusters: DataFrame, *, n: int, seed: int,
                          exclude: str, usual_region: bool) -> DataFrame:
-    """Per user, n slopes of the user's cluster ordered by a seeded draw per (user, pid)."""
+    """Per user, n slopes of the user's cluster ordered by a seeded draw per (user, pid).
+
+    Users meet whole blocks of slopes, and only the best n of each block leave
+    the row, so pairs of users and slopes are neither rows nor shuffled.
+    """
     if exclude not in EXCLUDE_MODES:
         raise ValueError(f"exclude must be one of {EXCLUDE_MODES}")
     items = inp.labels.join(inp.slopes.select("pid", "region_id"), "pid")
@@ -92,13 +99,17 @@ def cluster_random_picks(inp: ClusterInputs, user_clusters: DataFrame, *, n: int
     if usual_region:
         users = users.join(inp.usual_region.select("persona_guid", "region_id"), "persona_guid")
         keys.append("region_id")
-    cand = users.join(items, keys)
+    spread = F.pmod(F.xxhash64("pid"), F.floor(F.count("*").over(Window.partitionBy(*keys)) / BLOCK_SLOPES) + 1)
+    blocks = items.withColumn("_block", spread).groupBy(*keys, "_block").agg(F.collect_list("pid").alias("_pids"))
+    left = F.col("_pids")
     if exclude == "own":
-        cand = cand.join(inp.seen.select("persona_guid", "pid"), ["persona_guid", "pid"],
-                         "left_anti")
-    cand = cand.withColumn("_u", seeded_uniform(seed, "persona_guid", "pid"))
+        own = inp.seen.groupBy("persona_guid").agg(F.collect_list("pid").alias("_own"))
+        users = users.join(own, "persona_guid", "left")
+        left = F.array_except("_pids", F.coalesce("_own", F.array().cast("array<bigint>")))
+    drawn = F.transform(left, lambda pid: F.struct(seeded_uniform(seed, "persona_guid", pid).alias("_u"), pid.alias("pid")))
+    best = users.join(blocks, keys).select("persona_guid", "cluster_id", F.inline(F.slice(F.array_sort(drawn), 1, n)))
     w = Window.partitionBy("persona_guid").orderBy("_u", "pid")
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return (best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("persona_guid", "rank", "pid", "cluster_id"))
 
 
@@ -166,6 +177,7 @@ def recommend_cluster(spark: SparkSession, base_dir: str, n: int = 3, seed: int
                       exclude: str = "any_user", usual_region: bool = False) -> DataFrame:
     """Random slopes of each user's dominant cluster."""
     inp = ClusterInputs(spark, base_dir)
+    inp.store_visits()
     users = inp.dominant().where(F.col("persona_guid").isNotNull())
     return cluster_random_picks(inp, users, n=n, seed=seed, exclude=exclude,
                                 usual_region=usual_region)
@@ -188,15 +200,17 @@ def recommend_weighted_cluster(spark: SparkSession, base_dir: str, n: int = 3,
                                cluster_seed: int = 1, item_seed: int = 0,
                                exclude: str = "any_user", usual_region: bool = False) -> DataFrame:
     """Per user, draw a visited cluster by affinity and recommend random slopes from it."""
-    return weighted_cluster_recommendations(
-        ClusterInputs(spark, base_dir), n=n, cluster_seed=cluster_seed, item_seed=item_seed,
-        exclude=exclude, usual_region=usual_region)
+    inp = ClusterInputs(spark, base_dir)
+    inp.store_visits()
+    return weighted_cluster_recommendations(inp, n=n, cluster_seed=cluster_seed, item_seed=item_seed,
+                                            exclude=exclude, usual_region=usual_region)
 
 
 def suggested_vs_seen(spark: SparkSession, base_dir: str,
                       users: list[str] | None = None) -> DataFrame:
     """Suggested (weighted cluster, any region filter on) and visited slopes side by side."""
     inp = ClusterInputs(spark, base_dir)
+    inp.store_visits()
     sug = weighted_cluster_recommendations(inp, exclude="none", usual_region=True).select(
         "persona_guid", F.lit("suggested").alias("tag"), "pid")
     skied = inp.seen.select("persona_guid", F.lit("skied").alias("tag"), "pid")
@@ -267,6 +281,7 @@ def cluster_map(spark: SparkSession, base_dir: str, persona_guid: str | None = N
     inp = ClusterInputs(spark, base_dir)
     if persona_guid is None:
         persona_guid = _busiest_user(inp)
+    inp.store_visits()
     mean, comps, _ = pca_model(inp)
     coords = pca.project(inp.vectors, "pid", "metric_data", mean, comps, DIM)
     seen = inp.seen.where(F.col("persona_guid") == F.lit(persona_guid)).select(
