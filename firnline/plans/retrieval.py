@@ -3,6 +3,8 @@ context, prompts, embeddings, answers and the incremental chunk index."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from firnline import storage
 from firnline.operators import chunking, retrieval, text_models, vector_index
 from firnline.sources import documents
 from firnline.sources.tables import read_table
+from firnline.streaming import document_upserts
 
 
 def _feed(spark, base_dir):
@@ -75,48 +78,24 @@ def embed_text(spark: SparkSession, base_dir: str, model=None) -> DataFrame:
     return chunks.unionByName(questions)
 
 
-INDEX_TABLE = "chunk_index"
-COLLECTION_TABLE = "indexed_collection"
-
-
-def update_index(collection: DataFrame | None, index: DataFrame | None, portion: DataFrame,
-                 size: int = chunking.DEFAULT_SIZE, model=None) -> tuple[DataFrame, DataFrame]:
-    """Apply one portion of the feed to (collection, index) and write both.
+def _text_index(spark: SparkSession, base_dir: str, load_model=None) -> str:
+    """Write a text index from the feed, in two portions by upload time, and return its folder.
 
-    Only documents whose current text changed (by SHA-256 digest) are chunked and
-    embedded again; all chunks of a changed document are replaced, so none of a
-    replaced version remains even when the new text is shorter or blank.
+    The second portion only adds what changed: new versions, and the chunks and
+    vectors of texts that have none yet.
     """
-    merged = (documents.latest_versions(portion) if collection is None
-              else documents.merge_versions(collection, portion))
-    merged = merged.withColumn("digest", F.sha2(F.col("text"), 256))
-    if index is None:
-        changed = merged
-    else:
-        known = index.select("id", "digest").distinct()
-        changed = merged.join(known, ["id", "digest"], "left_anti")
-    fresh = chunking.chunk_documents(changed, size, keep=["digest"])
-    fresh = fresh.withColumn("embedding", text_models.embed_column(model)(F.col("chunk")))
-    kept = index.join(changed.select("id"), "id", "left_anti") if index is not None else None
-    new_index = fresh if kept is None else kept.unionByName(fresh)
-    new_collection = storage.publish(merged.drop("digest"), COLLECTION_TABLE, sort_by=["id"])
-    new_index = storage.publish(new_index, INDEX_TABLE, sort_by=["id", "chunk_index"])
-    return new_collection, new_index
+    feed = _feed(spark, base_dir)
+    root = f"{storage.table_dir(spark, 'text_index')}/{uuid.uuid4().hex}"
+    cut = feed.agg(F.percentile_approx("upserted_at", 0.5)).first()[0]
+    portions = [feed] if cut is None else [feed.where(F.col("upserted_at") < F.lit(cut)), feed.where(F.col("upserted_at") >= F.lit(cut))]
+    for portion in portions:
+        document_upserts.process_micro_batch(portion, root, load_model=load_model)
+    return root
 
 
 def build_text_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chunk index kept in step with the feed, applied as two time-ordered portions.
-
-    The feed is split at the median upload time: the earlier portion builds the
-    index, the later one updates it, re-chunking only documents that changed.
-    """
-    feed = _feed(spark, base_dir)
-    cut = feed.agg(F.percentile_approx("upserted_at", 0.5)).first()[0]
-    first = feed.where(F.col("upserted_at") < F.lit(cut)) if cut is not None else feed.limit(0)
-    rest = feed.where(F.col("upserted_at") >= F.lit(cut)) if cut is not None else feed
-    collection, index = update_index(None, None, first)
-    collection, index = update_index(collection, index, rest)
-    return index.select("id", "chunk_index", "chunk")
+    """Chunk index kept in step with the feed, without chunks of replaced versions."""
+    return document_upserts.read_chunks(spark, _text_index(spark, base_dir))
 
 
 def search_embeddings(spark: SparkSession, base_dir: str, k: int = 10, exact: bool = False) -> DataFrame:
@@ -130,18 +109,14 @@ def search_embeddings(spark: SparkSession, base_dir: str, k: int = 10, exact: bo
     return found.select(F.col("query").alias("vec_id"), "rank", F.col("match").alias("match_id"), "similarity")
 
 
-def search_chunk_vectors(spark: SparkSession, base_dir: str, k: int = 5, exact: bool = False, model=None) -> DataFrame:
+def search_chunk_vectors(spark: SparkSession, base_dir: str, k: int = 5, exact: bool = False, load_model=None) -> DataFrame:
     """For every question, the ``k`` chunks of the text index whose vectors are most similar to the question's.
 
-    The text index is built from the feed if there is none yet. Questions that
-    the model gives no direction, such as empty ones, have no rows.
+    Questions that the model gives no direction, such as empty ones, have no rows.
     """
-    chunks = storage.read_current(spark, INDEX_TABLE)
-    if chunks is None:
-        build_text_index(spark, base_dir)
-        chunks = storage.read_current(spark, INDEX_TABLE)
+    chunks = document_upserts.read_chunk_vectors(spark, _text_index(spark, base_dir, load_model))
     keyed = chunks.select(F.struct("id", "chunk_index").alias("key"), "embedding")
     index = vector_index.build_index(keyed, "chunk_vector_index", key="key", vector="embedding", k=k)
-    asked = _questions(spark, base_dir).select("question_id", text_models.embed_column(model)(F.col("question")).alias("embedding"))
+    asked = _questions(spark, base_dir).select("question_id", text_models.embed_column(load_model)("question").alias("embedding"))
     found = index.search(index.pack(asked, "question_id", "embedding"), k, exact=exact)
     return found.select(F.col("query").alias("question_id"), "rank", "match.id", "match.chunk_index", "similarity")

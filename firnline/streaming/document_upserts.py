@@ -4,7 +4,7 @@ Rows of the document feed land as files and are read as a stream in any
 order. Per id the version with the latest ``upserted_at`` wins, so an older
 version arriving after a newer one changes nothing, nor does a repeated row.
 
-The collection and the chunk index are each a folder of portions. A micro-batch
+The collection and the chunk index, with a vector for each chunk, are each a folder of portions. A micro-batch
 only adds portions, with the versions that are news and the chunks of texts
 that have none yet; it never overwrites what is stored. Readers take the latest
 version per id, and only portions whose write ended. A crash at any point
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firnline import storage
-from firnline.operators import chunking
+from firnline.operators import chunking, text_models
 from firnline.sources.documents import DOC_COLUMNS, latest_versions
 
 #: Portions of the collection at which they are merged into one.
@@ -34,7 +34,7 @@ FEED_SCHEMA = T.StructType([
     T.StructField("lang", T.StringType()),
     T.StructField("upserted_at", T.TimestampType()),
 ])
-CHUNK_SCHEMA = "id string, chunk_index int, chunk string, digest string"
+CHUNK_SCHEMA = "id string, chunk_index int, chunk string, digest string, embedding array<double>"
 _MERGED = "-merged"
 
 
@@ -59,8 +59,8 @@ def _add(rows: DataFrame, folder: str, ending: str = "") -> None:
     rows.write.parquet(f"{folder}/{number:012d}-{uuid.uuid4().hex[:8]}{ending}")
 
 
-def process_micro_batch(batch: DataFrame, root: str, size: int = chunking.DEFAULT_SIZE) -> None:
-    """Add a micro-batch's news to the collection, after the chunks of its new texts."""
+def process_micro_batch(batch: DataFrame, root: str, size: int = chunking.DEFAULT_SIZE, load_model=None) -> None:
+    """Add a micro-batch's news to the collection, after the chunks and vectors of its new texts."""
     spark = batch.sparkSession
     storage.checkpoint_dir(spark)
     stored = _read(spark, f"{root}/collection", FEED_SCHEMA).select("id", "upserted_at")
@@ -70,7 +70,8 @@ def process_micro_batch(batch: DataFrame, root: str, size: int = chunking.DEFAUL
     texts = news.withColumn("digest", F.sha2("text", 256))
     indexed = _read(spark, f"{root}/chunks", CHUNK_SCHEMA).select("id", "digest")
     changed = texts.join(indexed, ["id", "digest"], "left_anti")
-    _add(chunking.chunk_documents(changed, size, keep=["digest"]), f"{root}/chunks")
+    chunks = chunking.chunk_documents(changed, size, keep=["digest"])
+    _add(chunks.withColumn("embedding", text_models.embed_column(load_model)("chunk")), f"{root}/chunks")
     _add(news, f"{root}/collection")
     if len(_portions(spark, f"{root}/collection")) >= MERGE_AT:
         _add(_current_chunks(spark, root), f"{root}/chunks", _MERGED)
@@ -97,8 +98,14 @@ def read_collection(spark: SparkSession, root: str) -> DataFrame:
 def _current_chunks(spark: SparkSession, root: str) -> DataFrame:
     current = read_collection(spark, root).select("id", F.sha2("text", 256).alias("digest"))
     chunks = _read(spark, f"{root}/chunks", CHUNK_SCHEMA)
-    return chunks.join(current, ["id", "digest"], "left_semi").select("id", "chunk_index", "chunk", "digest")
+    return chunks.join(current, ["id", "digest"], "left_semi").select("id", "chunk_index", "chunk", "digest", "embedding")
 
 
 def read_chunks(spark: SparkSession, root: str) -> DataFrame:
-    return _current_chunks(spark, root).drop("digest")
+    """Chunks of the current texts."""
+    return _current_chunks(spark, root).select("id", "chunk_index", "chunk")
+
+
+def read_chunk_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of the current texts' chunks."""
+    return _current_chunks(spark, root).select("id", "chunk_index", "embedding")
