@@ -100,7 +100,7 @@ def template_vectors(templates: Mapping[str, Sequence[str]]) -> tuple[dict[str,
 
 
 def match_notices(lines: DataFrame, templates: Mapping[str, Sequence[str]], cutoff: float) -> DataFrame:
-    """Return ``line``, ``license`` and ``similarity`` of each distinct notice that resembles a template.
+    """Return ``notice`` (MD5 of the line), ``license`` and ``similarity`` of each distinct line that resembles a template.
 
     Terms that few templates use weigh more; terms of no template weigh as
     much as those of one. Equal similarities go to the name that sorts first.
@@ -109,16 +109,18 @@ def match_notices(lines: DataFrame, templates: Mapping[str, Sequence[str]], cuto
     weights, vectors = template_vectors(templates)
     known = spark.createDataFrame([*weights.items()], "term string, weight double").coalesce(1)
     vectors = spark.createDataFrame(vectors, "number int, license string, term string, value double").coalesce(1)
-    terms = lines.select("line", F.explode(_terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
+    # Whole paragraphs are long: their terms travel with a digest instead.
+    digest = F.md5("line").alias("notice")
+    terms = lines.select(digest, F.explode(_terms(F.col("line"))).alias("term")).groupBy("notice", "term").count()
     weight = F.col("count") * F.coalesce("weight", F.lit(math.log(1 + sum(map(len, templates.values())))))
-    terms = terms.join(F.broadcast(known), "term", "left").select("line", "term", weight.alias("own"))
-    lengths = terms.groupBy("line").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"))
-    dots = (terms.join(F.broadcast(vectors), "term").groupBy("line", "number", "license")
+    terms = terms.join(F.broadcast(known), "term", "left").select("notice", "term", weight.alias("own"))
+    lengths = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"))
+    dots = (terms.join(F.broadcast(vectors), "term").groupBy("notice", "number", "license")
             .agg(F.sum(F.col("own") * F.col("value")).alias("dot")))
-    found = dots.join(lengths, "line").withColumn("similarity", F.round(F.col("dot") / F.col("length"), 9))
-    best = found.where(F.col("similarity") >= cutoff).groupBy("line").agg(
+    found = dots.join(lengths, "notice").withColumn("similarity", F.round(F.col("dot") / F.col("length"), 9))
+    best = found.where(F.col("similarity") >= cutoff).groupBy("notice").agg(
         F.min(F.struct((-F.col("similarity")).alias("against"), F.col("license"))).alias("best"))
-    return best.select("line", "best.license", (-F.col("best.against")).alias("similarity"))
+    return best.select("notice", "best.license", (-F.col("best.against")).alias("similarity"))
 
 
 def scan_licenses(files: DataFrame, *, templates: Mapping[str, Sequence[str]] = TEMPLATES, cutoff: float = 0.75,
@@ -138,10 +140,10 @@ def scan_licenses(files: DataFrame, *, templates: Mapping[str, Sequence[str]] =
     whole = F.when(F.col(text).rlike(_SPEAKS), F.col(text)).otherwise("")
     parts = F.concat(F.split(whole, "\n"), F.split(whole, _BLANK))
     line = F.explode(F.filter(parts, lambda part: part.rlike(_SPEAKS)))
-    lines = files.select(F.struct(path).alias("_file"), line.alias("line")).distinct().checkpoint()
+    lines = files.select(F.struct(path).alias("_file"), line.alias("line"))
     notices = match_notices(lines.select("line").distinct(), templates, cutoff)
     order = F.struct((-F.col("similarity")).alias("against"), F.col("license"))
-    stated = (lines.join(notices, "line").groupBy("_file").agg(F.min(order).alias("_own"))
+    stated = (lines.select("_file", F.md5("line").alias("notice")).join(notices, "notice").groupBy("_file").agg(F.min(order).alias("_own"))
               .select("_file", F.col("_own.license").alias("_license"), (-F.col("_own.against")).alias("_similarity"))
               .checkpoint())
 

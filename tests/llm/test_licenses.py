@@ -1,3 +1,4 @@
+import hashlib
 import math
 import re
 from collections import Counter
@@ -90,6 +91,6 @@ def test_similarity_is_the_cosine_of_weighted_terms(spark):
         best = min((-round(sum(v * own.get(t, 0) for t, v in weigh(terms).items()) / size / math.hypot(*weigh(terms).values()), 9), name)
                    for name, terms in notices)
         if -best[0] >= 0.3:
-            expected[line] = best[1]
+            expected[hashlib.md5(line.encode()).hexdigest()] = best[1]
     got = match_notices(spark.createDataFrame([(x,) for x in lines], "line string"), TEMPLATES, 0.3).collect()
-    assert {r["line"]: r["license"] for r in got} == expected
+    assert {r["notice"]: r["license"] for r in got} == expected
