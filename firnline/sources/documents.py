@@ -22,11 +22,6 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return best.select("id", "_v.text", "_v.lang", "_v.upserted_at")
 
 
-def merge_versions(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """Apply a feed portion to a collection: a newer version replaces an older one."""
-    return latest_versions(current.select(*DOC_COLUMNS).unionByName(feed.select(*DOC_COLUMNS)))
-
-
 def upsert_documents(feed: DataFrame) -> DataFrame:
     """Write the merged collection as a new version of the ``documents`` table."""
     return storage.publish(latest_versions(feed), "collection", sort_by=["id"])
