@@ -9,6 +9,7 @@ cluster, and ordered there, by another hash: a global shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,10 @@ from firnline.storage import checkpoint_dir
 
 #: Copies of one document that a task makes in one go.
 RUN = 1000
+#: Above this rate, numbers of copies come from a formula instead of a list of probabilities.
+LARGE_RATE = 1000
+#: Probabilities that may travel to every task, 8 bytes each. Beyond it, documents are joined by source.
+MOST_SENT = 1_000_000
 
 
 def _uniform(*keys: Column) -> Column:
@@ -47,6 +52,17 @@ def poisson_steps(rates: DataFrame, by: str) -> DataFrame:
             .groupBy(by).agg(F.min("_least").alias("_least"), F.array_sort(F.collect_list("up_to")).alias("_steps")))
 
 
+def large_poisson(rate: Column, normal: Column) -> Column:
+    """Turn a standard normal number into a Poisson number of a ``rate`` of 1000 or more.
+
+    The inverse of the distribution is expanded in powers of 1 / sqrt(rate). What
+    is left out moves the result by one in about one draw of a thousand at most.
+    """
+    root = F.sqrt(rate)
+    shape = F.lit(1 / 3) + normal * normal / 6 - (normal / 36 + F.pow(normal, F.lit(3)) / 72) / root
+    return F.floor(rate + root * normal + shape).cast("bigint")
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, *, growth: float = 1.0,
                 seed: int = 0, by: str = "source", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Return copies of the documents so that each source holds its share of the text.
@@ -73,20 +89,34 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
         sizes = sizes.join(listed, "_source", "left").fillna(0.0, ["weight"])
     whole = sizes.agg(F.sum("n").alias("all_n"), F.sum("weight").alias("all_weight"))
     rate = F.lit(float(growth)) * F.col("all_n") * F.col("weight") / F.col("all_weight") / F.col("n")
-    rates = sizes.crossJoin(F.broadcast(whole)).select("_source", rate.alias("rate"))
+    # Stored, as documents would be read again for each use: one row for each source, however large the source.
+    rates = sizes.crossJoin(F.broadcast(whole)).select("_source", rate.alias("rate")).checkpoint()
+    listed = poisson_steps(rates.where(F.col("rate") <= LARGE_RATE), "_source").withColumn("_large", F.lit(None).cast("double"))
+    large = rates.where(F.col("rate") > LARGE_RATE).select(
+        "_source", F.lit(0).cast("bigint").alias("_least"), F.array().cast("array<double>").alias("_steps"), F.col("rate").alias("_large"))
+    steps = listed.unionByName(large).checkpoint()
+    sent = steps.agg(F.sum(F.size("_steps") + 10)).first()[0] or 0
     drawn = _uniform(F.lit(seed), F.lit("copies"), F.col(doc_id), F.col(text))
-    copies = F.col("_least") + F.size(F.filter("_steps", lambda p: p <= F.col("_drawn")))
-    # Stored, so that Spark knows its size when it joins: one row for each source, however large the source.
-    steps = poisson_steps(rates, "_source").checkpoint()
+    angle = 2 * math.pi * _uniform(F.lit(seed), F.lit("angle"), F.col(doc_id), F.col(text))
+    normal = F.sqrt(-2 * F.log("_drawn")) * F.cos(angle)
+    copies = F.when(F.col("_large").isNull(), F.col("_least") + F.size(F.filter("_steps", lambda p: p <= F.col("_drawn"))))
+    copies = copies.otherwise(large_poisson(F.col("_large"), normal))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def counted(some: DataFrame) -> DataFrame:
+        some = F.broadcast(some) if sent <= MOST_SENT else some
         return (docs.withColumns({"_source": key, "_drawn": drawn}).join(some, "_source")
-                .withColumn("_copies", copies).drop("_steps"))
+                .withColumn("_copies", copies).drop("_steps", "_large"))
+
+    def dealt(some: DataFrame, size: int, first: Column, end: Column) -> DataFrame:
+        """Spread a row over the cluster, once for each run of ``size`` copies from ``first`` to ``end``."""
+        runs = F.sequence(F.floor(first / size), F.floor((end - 1) / size))
+        return some.withColumn("_run", F.explode(runs)).repartition(parts, doc_id, "_run")
 
-    # Documents with many copies are dealt out in runs first, so that no task makes all copies of one.
-    many = counted(steps.where(F.col("_least") + F.size("_steps") > RUN)).where(F.col("_copies") > RUN)
-    many = many.withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / RUN)))).repartition(parts, doc_id, "_run")
+    # Documents with many copies are dealt out in runs of runs and then in runs, so that no task makes all copies of one.
+    many = counted(steps.where(F.col("_large").isNotNull() | (F.col("_least") + F.size("_steps") > RUN))).where(F.col("_copies") > RUN)
+    many = dealt(many, RUN * RUN, F.lit(0), F.col("_copies"))
+    many = dealt(many, RUN, F.col("_run") * RUN * RUN, F.least(F.col("_copies"), (F.col("_run") + 1) * RUN * RUN))
     few = counted(steps).where(F.col("_copies").between(1, RUN)).withColumn("_run", F.lit(0).cast("bigint"))
     last = F.least(F.col("_copies"), (F.col("_run") + 1) * RUN)
     out = (few.unionByName(many).withColumn("copy", F.explode(F.sequence(F.col("_run") * RUN + 1, last)))

@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 from firnline.llm import mixing
 from tests.conftest import spark
 from tests.llm.rows import SCHEMA, frame
@@ -50,3 +52,24 @@ def test_copies_are_numbered_and_spread(spark):
         by_doc.setdefault(r.doc_id, []).append(r.copy)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_doc.values())
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_rates_follow_the_distribution(spark):
+    normals = [-3.0, -1.0, 0.0, 0.5, 2.0, 4.0]
+    for rate in (1000.0, 20_000.0):
+        frame_ = spark.createDataFrame([(z,) for z in normals], "z double")
+        found = [r.n for r in frame_.select(mixing.large_poisson(F.lit(rate), F.col("z")).alias("n")).collect()]
+        chance = lambda k: math.exp(-rate + k * math.log(rate) - math.lgamma(k + 1))
+        for z, n in zip(normals, found):
+            below, wanted = math.fsum(chance(k) for k in range(int(rate - 40 * math.sqrt(rate)) if rate > 1600 else 0, n)), 0.5 * math.erfc(-z / math.sqrt(2))
+            slack = 0.01 * chance(n)
+            assert below - slack <= wanted <= below + chance(n) + slack
+    (huge,) = spark.range(1).select(mixing.large_poisson(F.lit(1e12), F.lit(1.0)).alias("n")).collect()
+    assert huge.n == 10**12 + 10**6
+
+
+def test_joins_by_source_give_the_same_copies(spark, monkeypatch):
+    sent = mixing.mix_sources(frame(spark), growth=3.0).select("doc_id", "copy")
+    monkeypatch.setattr(mixing, "MOST_SENT", 0)
+    joined = mixing.mix_sources(frame(spark), growth=3.0).select("doc_id", "copy")
+    assert sorted(map(tuple, sent.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
