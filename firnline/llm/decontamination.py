@@ -14,15 +14,18 @@ bounded size; each block adds one pass over the documents inside the same job.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firnline.llm.text_arrays import LETTER_OR_DIGIT, LOWER, hash_spans, map_text, utf8, without, words
+from firnline.llm.text_arrays import LETTER_OR_DIGIT, LOWER, hash_spans, hash_windows, map_text, utf8, without, words
 
 BLOCK_CHARS = 16_000_000
 _CANDIDATES = 4_000_000
+_WINDOWS = 200_000
 _SPANS = "array<struct<item_id:string,start:bigint,length:bigint>>"
 
 
@@ -34,19 +37,28 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Phrases:
-    """The windows of benchmark items, as numbers of the distinct words they use."""
+    """The windows of benchmark items: where each starts in the sequence of all their words.
+
+    ``term`` holds that sequence as places in ``terms``, the distinct words.
+    ``by_length`` maps a window's length to the items and starts of its windows.
+    """
 
     def __init__(self, item_ids: list[str], texts: list[str | None], width: int):
         hashed, first = _words(pa.array(texts, pa.string()))
-        self.terms = np.unique(hashed)
-        term, self.items, self.by_length = np.searchsorted(self.terms, hashed), item_ids, {}
-        found: dict[int, list] = {}
-        for item, (start, end) in enumerate(zip(first[:-1], first[1:])):
-            length = min(width, int(end - start))
-            for at in range(start, end - length + 1 if length else start):
-                found.setdefault(length, []).append((item, *term[at:at + length]))
-        for length, rows in found.items():
-            self.by_length[length] = np.unique(np.array(rows, np.int64), axis=0)
+        self.terms, term = np.unique(hashed, return_inverse=True)
+        self.term, self.items, self.by_length = term.astype(np.int32), item_ids, {}
+        size = np.diff(first)
+        length = np.minimum(size, width)
+        for each in np.unique(length[length > 0]):
+            chosen = np.flatnonzero(length == each)
+            count = size[chosen] - each + 1
+            item = np.repeat(chosen, count)
+            start = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count) + first[item]
+            window = hash_windows(hashed, int(each))[start]
+            order = np.lexsort((window, item))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(item[order]) != 0) | (window[order][1:] != window[order][:-1])
+            self.by_length[int(each)] = item[order][new], start[order][new]
 
 
 class Postings:
@@ -64,19 +76,22 @@ class Postings:
         self.text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
         self.first = first
 
-    def find(self, phrases: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the row in ``phrases`` and the start of every match."""
-        counts = self.begin[phrases + 1] - self.begin[phrases]
-        rows = np.flatnonzero(counts.min(axis=1) > 0)
-        rarest = np.argsort(counts[rows], axis=1, kind="stable")
-        sizes = np.concatenate([[0], np.cumsum(counts[rows, rarest[:, 0]])]) if len(rows) else np.zeros(1, int)
-        found, low = [], 0
-        while low < len(rows):
-            high = max(low + 1, int(np.searchsorted(sizes, sizes[low] + _CANDIDATES, side="right")) - 1)
-            found.append(self._confirm(phrases, rows[low:high], rarest[low:high], slack))
-            low = high
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def find(self, term: np.ndarray, starts: np.ndarray, length: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return, for every match of a window of ``term``, its place in ``starts`` and where it starts here."""
+        size = np.diff(self.begin)
+        absent = np.concatenate([[0], np.cumsum(size[term] == 0)])
+        possible = np.flatnonzero(absent[starts + length] == absent[starts])
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for chosen in np.split(possible, range(_WINDOWS, len(possible), _WINDOWS)):
+            phrases = term[starts[chosen][:, None] + np.arange(length)]
+            rarest = np.argsort(size[phrases], axis=1, kind="stable")
+            sizes = np.concatenate([[0], np.cumsum(size[phrases[np.arange(len(chosen)), rarest[:, 0]]])])
+            low = 0
+            while low < len(chosen):
+                high = max(low + 1, int(np.searchsorted(sizes, sizes[low] + _CANDIDATES, side="right")) - 1)
+                row, start = self._confirm(phrases, np.arange(low, high), rarest[low:high], slack)
+                found.append((chosen[row], start))
+                low = high
         return tuple(np.concatenate(part) for part in zip(*found))
 
     def _confirm(self, phrases, rows, rarest, slack):
@@ -91,7 +106,7 @@ class Postings:
         of, start, text = of[ok], start[ok], text[ok]
         for step in range(1, length):
             place = rarest[of, step]
-            base = phrases[rows[of], place] * self.span
+            base = phrases[rows[of], place].astype(np.int64) * self.span
             low = np.maximum(start + place - slack, self.first[text])
             high = np.minimum(start + place + slack, self.first[text + 1] - 1)
             at = np.searchsorted(self.keys, base + low)
@@ -119,9 +134,9 @@ def _search(phrases: Phrases, slack: int):
         hashed, first = _words(column)
         index = Postings(hashed, first, phrases.terms)
         item, start, length = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for size, rows in phrases.by_length.items():
-            row, at = index.find(rows[:, 1:], slack)
-            item.append(rows[row, 0])
+        for size, (items, starts) in phrases.by_length.items():
+            row, at = index.find(phrases.term, starts, size, slack)
+            item.append(items[row])
             start.append(at)
             length.append(np.full(len(at), size))
         item, start, length = _runs(*(np.concatenate(x) for x in (item, start, length)), index.text_of)
@@ -146,7 +161,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = 13, sla
     words, or as a whole where it is shorter. A passage is a run of words
     (``start``, ``length``) covered by windows of one item. Items and documents
     without words (null, empty, punctuation) have none. Repeated documents and
-    items are each reported. Columns of the documents called ``n_words`` or
+    items are each reported; items without an id have passages with a null
+    ``item_id``. Columns of the documents called ``n_words`` or
     ``passages`` are replaced; ``keep`` lists the columns to return (all if None).
     """
     spark = docs.sparkSession
@@ -179,5 +195,5 @@ def contamination(passages: DataFrame, *, share: float = 0.05) -> DataFrame:
     out = without(passages, ["n_hit", "items", "contaminated"])
     out = out.withColumn("n_hit", F.size(F.array_distinct(F.flatten(places))).cast("bigint"))
     out = out.withColumn("items", F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"]))))
-    per_hit = round(1 / share)
-    return out.withColumn("contaminated", (F.col("n_hit") > 0) & (per_hit * F.col("n_hit") >= F.col("n_words")))
+    least = F.lit(Decimal(str(share))) * F.col("n_words")
+    return out.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= least))

@@ -68,3 +68,11 @@ def test_no_rows(spark):
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     clash = spark.createDataFrame([], SCHEMA).selectExpr("*", "1 AS N_WORDS")
     assert contamination(find_passages(clash, items)).columns[-2:] == ["items", "contaminated"]
+
+
+def test_share_and_items_without_an_id(spark):
+    docs = frame(spark, [(1, "one two three four five six seven eight nine ten", "en", "a", 1)])
+    items = spark.createDataFrame([(None, "two three four")], "item_id string, text string")
+    found = find_passages(docs, items)
+    assert [[tuple(p) for p in r.passages] for r in found.collect()] == [[(None, 1, 3)]]
+    assert [contamination(found, share=s).first().contaminated for s in (0.3, 0.31)] == [True, False]
