@@ -14,7 +14,7 @@ chunks of the collection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -38,37 +38,99 @@ def norms(tf: DataFrame, keys: list[str]) -> DataFrame:
     return tf.groupBy(*keys).agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
 
 
-def search(chunks: DataFrame, questions: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
-    """``(question_id, rank, id, chunk_index, similarity)`` for every question."""
-    ckeys, qkeys = ["id", "chunk_index"], ["question_id"]
+def scores(chunks: DataFrame, questions: DataFrame, ckeys: list[str], qkeys: list[str], pairs: Column | None = None) -> DataFrame:
+    """``(*qkeys, *ckeys, similarity)`` of all pairs that share a token and meet the condition ``pairs``."""
     ctf = term_counts(chunks, ckeys, "chunk")
     qtf = term_counts(questions, qkeys, "question")
-    dots = (qtf.join(ctf.withColumnRenamed("tf", "ctf"), "token")
+    shared = qtf.join(ctf.withColumnRenamed("tf", "ctf"), "token")
+    dots = ((shared if pairs is None else shared.where(pairs))
             .groupBy(*qkeys, *ckeys).agg(F.sum(F.col("tf") * F.col("ctf")).alias("dot")))
-    scored = (dots.join(norms(qtf, qkeys).withColumnRenamed("norm", "qn"), qkeys)
-              .join(norms(ctf, ckeys).withColumnRenamed("norm", "cn"), ckeys)
-              .select(*qkeys, *ckeys, (F.col("dot") / (F.col("qn") * F.col("cn"))).alias("similarity")))
-    wanted = questions.select("question_id",
-                              F.coalesce(F.col("top_k"), F.lit(default_k)).alias("k"))
-    k_max = wanted.agg(F.max("k")).first()[0] or default_k
+    return (dots.join(norms(qtf, qkeys).withColumnRenamed("norm", "qn"), qkeys)
+            .join(norms(ctf, ckeys).withColumnRenamed("norm", "cn"), ckeys)
+            .select(*qkeys, *ckeys, (F.col("dot") / (F.col("qn") * F.col("cn"))).alias("similarity")))
+
+
+def _wanted(questions: DataFrame, default_k: int) -> tuple[DataFrame, int]:
+    """How many chunks each question wants, and the most that any wants."""
+    wanted = questions.select("question_id", F.coalesce(F.col("top_k"), F.lit(default_k)).alias("k"))
+    return wanted, wanted.agg(F.max("k")).first()[0] or default_k
+
+
+def _best(candidates: DataFrame, wanted: DataFrame, k_max: int) -> DataFrame:
+    w = Window.partitionBy("question_id").orderBy(
+        F.round("similarity", SIMILARITY_DECIMALS).desc(), F.col("id").cast("string"),
+        "chunk_index")
+    ranked = candidates.join(wanted, "question_id").withColumn("rank", F.row_number().over(w))
+    return ranked.where((F.col("rank") <= F.lit(int(k_max))) & (F.col("rank") <= F.col("k")))
+
+
+def search(chunks: DataFrame, questions: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """``(question_id, rank, id, chunk_index, similarity)`` for every question."""
+    ckeys, qkeys = ["id", "chunk_index"], ["question_id"]
+    scored = scores(chunks, questions, ckeys, qkeys)
+    wanted, k_max = _wanted(questions, default_k)
     # The first 2 * k_max chunks in key order can fill every question's list.
     fill = (chunks.select(*ckeys).orderBy(F.col("id").cast("string"), "chunk_index")
             .limit(2 * k_max))
     filler = (wanted.select(*qkeys).crossJoin(F.broadcast(fill))
               .join(scored.select(*qkeys, *ckeys), qkeys + ckeys, "left_anti")
               .withColumn("similarity", F.lit(0.0)))
-    cand = scored.unionByName(filler).join(wanted, qkeys)
-    w = Window.partitionBy(*qkeys).orderBy(
-        F.round("similarity", SIMILARITY_DECIMALS).desc(), F.col("id").cast("string"),
-        "chunk_index")
-    ranked = cand.withColumn("rank", F.row_number().over(w))
-    ranked = ranked.where((F.col("rank") <= F.lit(int(k_max))) & (F.col("rank") <= F.col("k")))
+    ranked = _best(scored.unionByName(filler), wanted, k_max)
     return ranked.select("question_id", "rank", "id", "chunk_index", "similarity")
 
 
-def contexts(hits: DataFrame, chunks: DataFrame) -> DataFrame:
+def _first_alive(chunks: DataFrame, questions: DataFrame, count: int) -> DataFrame:
+    """For every question, the first ``count`` chunks in key order of those that existed when it was asked.
+
+    Time is divided into blocks of 1, 2, 4, ... microseconds. A chunk's lifetime
+    is made of at most two blocks of each size, and each block keeps its first
+    chunks. A moment lies in one block of each size, so questions find their
+    chunks by an equi-join.
+    """
+    asked, since, until = (F.unix_micros(c) for c in ("asked_at", "since", "until"))
+    low, high = questions.agg(F.min(asked), F.max(asked)).first()
+    low, high = (0, 0) if low is None else (low, high)
+    start, end = F.greatest(since - low, F.lit(0)), F.least(F.coalesce(until, F.lit(high + 1)), F.lit(high + 1)) - low
+    sizes, blocks, moments = range((high + 1 - low).bit_length()), [], []
+    for size in sizes:
+        left, right = F.shiftright(start + ((1 << size) - 1), size), F.shiftright(end, size)
+        for edge, block in ((left, left), (right, right - 1)):
+            used = (left < right) & (edge % 2 == 1)
+            blocks.append(F.when(used, F.struct(F.lit(size).alias("size"), block.alias("block"))))
+        moments.append(F.struct(F.lit(size).alias("size"), F.shiftright(asked - low, size).alias("block")))
+    ckeys = ["id", "since", "chunk_index"]
+    in_order = [F.col("id").cast("string"), "chunk_index"]
+    lives = chunks.where(F.col("chunk_index") < count).select(*ckeys, F.explode(F.array_compact(F.array(*blocks))).alias("_span"))
+    first = Window.partitionBy("_span").orderBy(*in_order)
+    kept = lives.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") <= count).drop("_nth")
+    found = questions.select("question_id", "asked_at", F.explode(F.array(*moments)).alias("_span")).join(kept, "_span")
+    nth = F.row_number().over(Window.partitionBy("question_id").orderBy(*in_order))
+    return found.withColumn("_nth", nth).where(F.col("_nth") <= count).drop("_nth", "_span")
+
+
+def search_as_of(chunks: DataFrame, questions: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """What ``search`` would have found for every question at its ``asked_at``.
+
+    ``chunks`` holds the chunks of every version of the documents, with the time
+    from which (``since``) and before which (``until``, null: still) it was
+    current. Returns ``(question_id, rank, id, since, chunk_index, similarity)``.
+    """
+    ckeys, qkeys = ["id", "since", "chunk_index"], ["question_id", "asked_at"]
+    alive = (F.col("since") <= F.col("asked_at")) & (F.unix_micros("asked_at") < F.col("_end"))
+    # The end is part of the join keys, where a null would match nothing.
+    ended = chunks.withColumn("_end", F.coalesce(F.unix_micros("until"), F.lit((1 << 63) - 1)))
+    scored = scores(ended, questions, [*ckeys, "_end"], qkeys, alive).drop("_end")
+    wanted, k_max = _wanted(questions, default_k)
+    filler = (_first_alive(chunks, questions, 2 * k_max)
+              .join(scored.select("question_id", *ckeys), ["question_id", *ckeys], "left_anti")
+              .withColumn("similarity", F.lit(0.0)))
+    ranked = _best(scored.unionByName(filler), wanted, k_max)
+    return ranked.select("question_id", "rank", *ckeys, "similarity")
+
+
+def contexts(hits: DataFrame, chunks: DataFrame, keys: tuple[str, ...] = ("id", "chunk_index")) -> DataFrame:
     """``(question_id, context)``: hit chunk texts in rank order joined by a line feed."""
-    rows = hits.join(chunks.select("id", "chunk_index", "chunk"), ["id", "chunk_index"])
+    rows = hits.join(chunks.select(*keys, "chunk"), list(keys))
     ordered = F.array_sort(F.collect_list(F.struct("rank", "chunk")))
     return rows.groupBy("question_id").agg(
         F.array_join(F.transform(ordered, lambda x: x["chunk"]), "\n").alias("context"))

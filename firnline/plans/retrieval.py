@@ -50,6 +50,23 @@ def aggregate_context(spark: SparkSession, base_dir: str) -> DataFrame:
     return retrieval.contexts(hits, chunks)
 
 
+def stale_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions whose retrieved context is no longer the one they had when they were asked, with both contexts.
+
+    Only their answers need to be generated again. A context is null if there was no chunk to find.
+    """
+    storage.checkpoint_dir(spark)
+    versions = documents.all_versions(_feed(spark, base_dir))
+    # Stored, so that every version is cut into chunks once for all searches.
+    chunks = chunking.chunk_documents(versions, keep=["since", "until"]).checkpoint()
+    questions = _questions(spark, base_dir)
+    then = retrieval.contexts(retrieval.search_as_of(chunks, questions), chunks, ("id", "since", "chunk_index"))
+    current = chunks.where("until IS NULL").select("id", "chunk_index", "chunk")
+    now = retrieval.contexts(retrieval.search(current, questions), current)
+    both = then.withColumnRenamed("context", "context_then").join(now.withColumnRenamed("context", "context_now"), "question_id", "full")
+    return both.where(~F.col("context_then").eqNullSafe(F.col("context_now")))
+
+
 def build_rag_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chat messages asking a model to answer each question from its context."""
     return retrieval.prompts(aggregate_context(spark, base_dir), _questions(spark, base_dir))

@@ -6,7 +6,7 @@ The current collection holds, per id, the version with the latest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline import storage
@@ -22,6 +22,13 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return best.select("id", "_v.text", "_v.lang", "_v.upserted_at")
 
 
+def all_versions(feed: DataFrame) -> DataFrame:
+    """``(id, text, since, until)``: every version and when it was current; ``until`` is null for the latest."""
+    once = feed.groupBy("id", F.col("upserted_at").alias("since")).agg(F.first("text").alias("text"))
+    following = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
+    return once.select("id", "text", "since", following.alias("until"))
+
+
 def upsert_documents(feed: DataFrame) -> DataFrame:
     """Write the merged collection as a new version of the ``documents`` table."""
     return storage.publish(latest_versions(feed), "collection", sort_by=["id"])

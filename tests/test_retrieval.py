@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 import regex
 
+from firnline.operators.chunking import DEFAULT_SIZE, split_text
 from firnline.plans import retrieval
 from firnline.sources.tables import read_table
 from tests.conftest import data_dir
@@ -66,3 +68,39 @@ def test_text_index_equals_chunks_of_the_collection(spark):
 def test_answers_are_at_most_100_tokens(spark):
     for r in retrieval.rag_generate(spark, data_dir("sf0.01")).collect():
         assert len(r["answer"].split()) <= 100
+
+
+def _context(question, feed):
+    """The context of a question when only the rows of ``feed`` exist."""
+    latest = {}
+    for r in sorted(feed, key=lambda r: r["upserted_at"]):
+        latest[r["id"]] = r["text"]
+    asked = _vec(question["question"])
+    scored = [(-round(_cos(asked, _vec(c)), 9), i, n, c) for i, text in latest.items() for n, c in enumerate(split_text(text, DEFAULT_SIZE))]
+    k = question["top_k"] if question["top_k"] is not None else 1
+    return "\n".join(c for *_, c in sorted(scored)[:k]) if scored and k else None
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_stale_answers_match_two_searches(spark, sf):
+    base = data_dir(sf)
+    feed, questions = (read_table(spark, base, t).collect() for t in ("kb_documents", "kb_questions"))
+    want = {}
+    for q in questions:
+        then, now = _context(q, [r for r in feed if r["upserted_at"] <= q["asked_at"]]), _context(q, feed)
+        if then != now:
+            want[q["question_id"]] = (then, now)
+    got = {r["question_id"]: (r["context_then"], r["context_now"]) for r in retrieval.stale_answers(spark, base).collect()}
+    assert want and got == want
+
+
+def test_contexts_as_of_early_and_unmatched_questions(spark, tmp_path):
+    at = lambda day: datetime(2024, 1, day, tzinfo=timezone.utc)
+    # Made up: "b" comes before any match, "a" is added later and then emptied.
+    feed = [("b", "lift times", at(2)), ("b", "lift times", at(2)), ("c", "snow", at(3)), ("a", "ski pass", at(5)), ("a", "", at(7)), ("c", "ice", at(8)), ("c", "snow", at(9))]
+    asked = [(1, "?", 2, at(1)), (2, "?", 2, at(2)), (3, "!", None, at(4)), (4, "zzz", 2, at(6)), (5, "snow", 1, at(3)), (6, "", 3, at(9)), (7, None, 1, at(5))]
+    spark.createDataFrame([(i, t, "en", u) for i, t, u in feed], "id string, text string, lang string, upserted_at timestamp").write.parquet(str(tmp_path / "kb_documents.parquet"))
+    spark.createDataFrame(asked, "question_id bigint, question string, top_k int, asked_at timestamp").write.parquet(str(tmp_path / "kb_questions.parquet"))
+    got = {r["question_id"]: (r["context_then"], r["context_now"]) for r in retrieval.stale_answers(spark, str(tmp_path)).collect()}
+    assert got == {1: (None, "lift times\nsnow"), 2: ("lift times", "lift times\nsnow"), 4: ("ski pass\nlift times", "lift times\nsnow"),
+                   7: ("ski pass", "lift times")}
