@@ -42,7 +42,7 @@ def kmeans_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     ks = sorted(centres)
     labels = vec.select("pid", "metric_data", F.array(
         *[kmeans.assign(F.col("metric_data"), centres[k], DIM) for k in ks]).alias("labels"))
-    sil = silhouette.silhouettes(labels, "pid", "metric_data", "labels", len(ks))
+    sil = silhouette.silhouettes(labels, "metric_data", "labels", len(ks))
     kmap = spark.createDataFrame([(i, k) for i, k in enumerate(ks)], "set_index int, k int")
     res = sil.join(F.broadcast(kmap), "set_index").select("k", "silhouette")
     best = res.orderBy(F.desc("silhouette"), "k").first()
