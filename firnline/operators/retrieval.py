@@ -5,107 +5,147 @@ letters and digits, lower-cased; a text's vector holds token counts. Cosine
 similarity is the dot product over shared tokens divided by both norms, and 0
 when either side has no tokens. It is lexical, not semantic.
 
-Scoring joins question terms to chunk terms on the token (an equi-join), so only
-pairs that share a token are scored. Each question's best ``top_k`` are kept
-with a per-question window; when fewer chunks share a token than wanted, the
-rest is filled, in (id, chunk_index) order, from a bounded set of the first
-chunks of the collection.
+Every question is compared with every chunk, in numpy and block by block: a task
+counts a block's shared tokens for some questions and passes on only each
+question's best ``top_k`` of the block, from which a per-question window keeps
+the best of all. Neither pairs nor shared tokens are ever rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from firnline import storage
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 SYSTEM_PROMPT = "You are a friendly and helpful chatbot"
 USER_TEMPLATE = ("Given the context\n:", "\nAnswer the question: ")
 DEFAULT_TOP_K = 1
 SIMILARITY_DECIMALS = 9
+BLOCK = 8192                    # chunks or questions in a packed row
+STRIP = 512                     # question tokens that are counted in a block of chunks at a time
+ALWAYS = (1 << 63) - 1
 
 
 def tokens(col: str) -> F.Column:
     return F.regexp_extract_all(F.lower(F.col(col)), F.lit(TOKEN_PATTERN), 0)
 
 
-def term_counts(df: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``(*keys, token, tf)`` per text."""
-    return (df.select(*keys, F.explode(tokens(text)).alias("token"))
-            .groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("tf")))
-
-
-def norms(tf: DataFrame, keys: list[str]) -> DataFrame:
-    return tf.groupBy(*keys).agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
-
-
-def scores(chunks: DataFrame, questions: DataFrame, ckeys: list[str], qkeys: list[str], pairs: Column | None = None) -> DataFrame:
-    """``(*qkeys, *ckeys, similarity)`` of all pairs that share a token and meet the condition ``pairs``."""
-    ctf = term_counts(chunks, ckeys, "chunk")
-    qtf = term_counts(questions, qkeys, "question")
-    shared = qtf.join(ctf.withColumnRenamed("tf", "ctf"), "token")
-    dots = ((shared if pairs is None else shared.where(pairs))
-            .groupBy(*qkeys, *ckeys).agg(F.sum(F.col("tf") * F.col("ctf")).alias("dot")))
-    return (dots.join(norms(qtf, qkeys).withColumnRenamed("norm", "qn"), qkeys)
-            .join(norms(ctf, ckeys).withColumnRenamed("norm", "cn"), ckeys)
-            .select(*qkeys, *ckeys, (F.col("dot") / (F.col("qn") * F.col("cn"))).alias("similarity")))
-
-
-def _wanted(questions: DataFrame, default_k: int) -> tuple[DataFrame, int]:
-    """How many chunks each question wants, and the most that any wants."""
-    wanted = questions.select("question_id", F.coalesce(F.col("top_k"), F.lit(default_k)).alias("k"))
-    return wanted, wanted.agg(F.max("k")).first()[0] or default_k
-
-
-def _best(candidates: DataFrame, wanted: DataFrame, k_max: int) -> DataFrame:
+def _norms(texts: pa.ListArray) -> np.ndarray:
+    """Lengths of the vectors of texts given as lists of tokens."""
+    code = texts.flatten().dictionary_encode()
+    text = np.repeat(np.arange(len(texts)), np.diff(texts.offsets.to_numpy()))
+    pairs, counts = np.unique(text * max(len(code.dictionary), 1) + code.indices.to_numpy(), return_counts=True)
+    squares = np.bincount(pairs // max(len(code.dictionary), 1), counts.astype(float) ** 2, minlength=len(texts))
+    return np.sqrt(squares)
+
+
+def _pack(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Pack rows that have ``tokens``, each column to a list, in blocks sorted by ``order``; adds each row's ``norm``."""
+    schema = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in rows.schema]).add("norm", T.ArrayType(T.DoubleType()))
+    at_tokens = rows.columns.index("tokens")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                held = batch.slice(at, BLOCK)
+                held = held.take(pc.sort_indices(held, sort_keys=[(c, "ascending") for c in order], null_placement="at_start"))
+                columns = [*held.columns, pa.array(_norms(held.column(at_tokens)))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _strips(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut texts, given where their tokens end, into runs of about ``STRIP`` tokens and as many texts at most."""
+    start = 0
+    while start < len(ends) - 1:
+        stop = int(np.searchsorted(ends, ends[start] + STRIP, side="right")) - 1
+        stop = min(max(stop, start + 1), start + STRIP, len(ends) - 1)
+        yield start, stop
+        start = stop
+
+
+class _Postings:
+    """Which chunks of a block hold each token of some questions, and how often."""
+
+    def __init__(self, asked: pa.Array, chunks: pa.ListArray):
+        code = asked.dictionary_encode()
+        found = pc.index_in(chunks.flatten(), value_set=code.dictionary)
+        at = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        token = found.fill_null(0).to_numpy()[at]
+        order = np.argsort(token, kind="stable")
+        self.asked, self.chunks = code.indices.to_numpy(), len(chunks)
+        self.holders = np.repeat(np.arange(len(chunks)), np.diff(chunks.offsets.to_numpy()))[at[order]]
+        self.bounds = np.searchsorted(token[order], np.arange(len(code.dictionary) + 1))
+
+    def dots(self, ends: np.ndarray) -> np.ndarray:
+        """Dot products of the count vectors of all chunks and of the questions whose tokens lie between ``ends``."""
+        counts, out = {}, np.zeros((len(ends) - 1, self.chunks))
+        for row, start, stop in zip(out, ends, ends[1:]):
+            for token in self.asked[start:stop].tolist():
+                if token not in counts:
+                    held = self.holders[self.bounds[token]:self.bounds[token + 1]]
+                    counts[token] = np.bincount(held, minlength=self.chunks).astype(float)
+                row += counts[token]
+        return out
+
+
+def _search(chunks: DataFrame, questions: DataFrame, keys: list[str], default_k: int) -> DataFrame:
+    """``(question_id, rank, *keys, similarity)`` among the chunks with ``_since <= _asked < _until``."""
+    storage.checkpoint_dir(chunks.sparkSession)
+    words = lambda text: F.coalesce(tokens(text), F.array().cast("array<string>")).alias("tokens")
+    held = _pack(chunks.select(F.struct(*keys).alias("key"), F.col("id").cast("string").alias("_id"), "chunk_index", "_since", "_until",
+                               words("chunk")), ["_id", "chunk_index"])
+    # Stored, as every block of questions reads them.
+    held = held.select("key", "_since", "_until", F.col("tokens").alias("chunk_tokens"), F.col("norm").alias("chunk_norm")).checkpoint()
+    asking = _pack(questions.select("question_id", F.coalesce("top_k", F.lit(default_k)).alias("k"), "_asked", words("question")), ["question_id"])
+    schema = T.StructType([questions.schema["question_id"], T.StructField("k", T.IntegerType()),
+                           T.StructField("key", held.schema["key"].dataType.elementType), T.StructField("similarity", T.DoubleType())])
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, wanted, asked, words, norm, key, since, until, chunk_words, chunk_norm = (c[i].values for c in batch.columns)
+                wanted, asked, norm, since, until, chunk_norm = (c.to_numpy() for c in (wanted, asked, norm, since, until, chunk_norm))
+                postings = _Postings(words.flatten(), chunk_words)
+                ends = np.concatenate([[0], np.cumsum(np.diff(words.offsets.to_numpy()))])
+                for start, stop in _strips(ends):
+                    near = postings.dots(ends[start:stop + 1])
+                    size = norm[start:stop, None] * chunk_norm
+                    near = np.divide(near, size, out=np.zeros_like(near), where=size > 0)
+                    # Rounded similarity first, then the place in the sorted block: no two are equal.
+                    score = np.floor(near * 10 ** SIMILARITY_DECIMALS + 0.5) * len(key) + np.arange(len(key))[::-1]
+                    now = asked[start:stop, None]
+                    score[(now < since) | (now >= until)] = -1
+                    most = int(np.clip(wanted[start:stop].max(), 1, len(key)))
+                    top = np.argpartition(-score, most - 1, axis=1)[:, :most]
+                    order = np.argsort(-np.take_along_axis(score, top, axis=1), axis=1)
+                    top = np.take_along_axis(top, order, axis=1)
+                    kept = (np.take_along_axis(score, top, axis=1) >= 0) & (np.arange(most) < wanted[start:stop, None])
+                    row, nth = np.nonzero(kept)
+                    found = top[row, nth]
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(row + start)), pa.array(wanted[row + start]), key.take(pa.array(found)),
+                                                      pa.array(near[row, found])], names=schema.names)
+
+    near = asking.crossJoin(held.hint("shuffle_replicate_nl")).mapInArrow(best, schema).select("question_id", "k", "key.*", "similarity")
     w = Window.partitionBy("question_id").orderBy(
-        F.round("similarity", SIMILARITY_DECIMALS).desc(), F.col("id").cast("string"),
-        "chunk_index")
-    ranked = candidates.join(wanted, "question_id").withColumn("rank", F.row_number().over(w))
-    return ranked.where((F.col("rank") <= F.lit(int(k_max))) & (F.col("rank") <= F.col("k")))
+        F.round("similarity", SIMILARITY_DECIMALS).desc(), F.col("id").cast("string"), "chunk_index")
+    return near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k")).select("question_id", "rank", *keys, "similarity")
 
 
 def search(chunks: DataFrame, questions: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
     """``(question_id, rank, id, chunk_index, similarity)`` for every question."""
-    ckeys, qkeys = ["id", "chunk_index"], ["question_id"]
-    scored = scores(chunks, questions, ckeys, qkeys)
-    wanted, k_max = _wanted(questions, default_k)
-    # The first 2 * k_max chunks in key order can fill every question's list.
-    fill = (chunks.select(*ckeys).orderBy(F.col("id").cast("string"), "chunk_index")
-            .limit(2 * k_max))
-    filler = (wanted.select(*qkeys).crossJoin(F.broadcast(fill))
-              .join(scored.select(*qkeys, *ckeys), qkeys + ckeys, "left_anti")
-              .withColumn("similarity", F.lit(0.0)))
-    ranked = _best(scored.unionByName(filler), wanted, k_max)
-    return ranked.select("question_id", "rank", "id", "chunk_index", "similarity")
-
-
-def _first_alive(chunks: DataFrame, questions: DataFrame, count: int) -> DataFrame:
-    """For every question, the first ``count`` chunks in key order of those that existed when it was asked.
-
-    Time is divided into blocks of 1, 2, 4, ... microseconds. A chunk's lifetime
-    is made of at most two blocks of each size, and each block keeps its first
-    chunks. A moment lies in one block of each size, so questions find their
-    chunks by an equi-join.
-    """
-    asked, since, until = (F.unix_micros(c) for c in ("asked_at", "since", "until"))
-    low, high = questions.agg(F.min(asked), F.max(asked)).first()
-    low, high = (0, 0) if low is None else (low, high)
-    start, end = F.greatest(since - low, F.lit(0)), F.least(F.coalesce(until, F.lit(high + 1)), F.lit(high + 1)) - low
-    sizes, blocks, moments = range((high + 1 - low).bit_length()), [], []
-    for size in sizes:
-        left, right = F.shiftright(start + ((1 << size) - 1), size), F.shiftright(end, size)
-        for edge, block in ((left, left), (right, right - 1)):
-            used = (left < right) & (edge % 2 == 1)
-            blocks.append(F.when(used, F.struct(F.lit(size).alias("size"), block.alias("block"))))
-        moments.append(F.struct(F.lit(size).alias("size"), F.shiftright(asked - low, size).alias("block")))
-    ckeys = ["id", "since", "chunk_index"]
-    in_order = [F.col("id").cast("string"), "chunk_index"]
-    lives = chunks.where(F.col("chunk_index") < count).select(*ckeys, F.explode(F.array_compact(F.array(*blocks))).alias("_span"))
-    first = Window.partitionBy("_span").orderBy(*in_order)
-    kept = lives.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") <= count).drop("_nth")
-    found = questions.select("question_id", "asked_at", F.explode(F.array(*moments)).alias("_span")).join(kept, "_span")
-    nth = F.row_number().over(Window.partitionBy("question_id").orderBy(*in_order))
-    return found.withColumn("_nth", nth).where(F.col("_nth") <= count).drop("_nth", "_span")
+    always = chunks.select("id", "chunk_index", "chunk", F.lit(0).cast("bigint").alias("_since"), F.lit(ALWAYS).alias("_until"))
+    return _search(always, questions.withColumn("_asked", F.lit(0).cast("bigint")), ["id", "chunk_index"], default_k)
 
 
 def search_as_of(chunks: DataFrame, questions: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -115,17 +155,9 @@ def search_as_of(chunks: DataFrame, questions: DataFrame, default_k: int = DEFAU
     from which (``since``) and before which (``until``, null: still) it was
     current. Returns ``(question_id, rank, id, since, chunk_index, similarity)``.
     """
-    ckeys, qkeys = ["id", "since", "chunk_index"], ["question_id", "asked_at"]
-    alive = (F.col("since") <= F.col("asked_at")) & (F.unix_micros("asked_at") < F.col("_end"))
-    # The end is part of the join keys, where a null would match nothing.
-    ended = chunks.withColumn("_end", F.coalesce(F.unix_micros("until"), F.lit((1 << 63) - 1)))
-    scored = scores(ended, questions, [*ckeys, "_end"], qkeys, alive).drop("_end")
-    wanted, k_max = _wanted(questions, default_k)
-    filler = (_first_alive(chunks, questions, 2 * k_max)
-              .join(scored.select("question_id", *ckeys), ["question_id", *ckeys], "left_anti")
-              .withColumn("similarity", F.lit(0.0)))
-    ranked = _best(scored.unionByName(filler), wanted, k_max)
-    return ranked.select("question_id", "rank", *ckeys, "similarity")
+    lives = chunks.select("id", "since", "chunk_index", "chunk", F.unix_micros("since").alias("_since"),
+                          F.coalesce(F.unix_micros("until"), F.lit(ALWAYS)).alias("_until"))
+    return _search(lives, questions.withColumn("_asked", F.unix_micros("asked_at")), ["id", "since", "chunk_index"], default_k)
 
 
 def contexts(hits: DataFrame, chunks: DataFrame, keys: tuple[str, ...] = ("id", "chunk_index")) -> DataFrame:
