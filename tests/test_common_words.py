@@ -28,3 +28,9 @@ def _rows(frame):
 
 def test_stale_answers(spark, base):
     assert _rows(retrieval.stale_answers(spark, base)) == {3: "the lift 0"}
+
+
+def test_prompts(spark, base):
+    found = _rows(retrieval.build_rag_prompts(spark, base))
+    assert {i: m[1]["content"] for i, m in found.items()} == {
+        i: f"Given the context\n:the lift {i}\nAnswer the question: the lift {i}" for i in range(30)}
