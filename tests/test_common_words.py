@@ -34,3 +34,7 @@ def test_prompts(spark, base):
     found = _rows(retrieval.build_rag_prompts(spark, base))
     assert {i: m[1]["content"] for i, m in found.items()} == {
         i: f"Given the context\n:the lift {i}\nAnswer the question: the lift {i}" for i in range(30)}
+
+
+def test_contexts(spark, base):
+    assert _rows(retrieval.aggregate_context(spark, base)) == {i: f"the lift {i}" for i in range(30)}
