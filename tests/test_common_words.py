@@ -38,3 +38,7 @@ def test_prompts(spark, base):
 
 def test_contexts(spark, base):
     assert _rows(retrieval.aggregate_context(spark, base)) == {i: f"the lift {i}" for i in range(30)}
+
+
+def test_answers(spark, base):
+    assert _rows(retrieval.rag_generate(spark, base)) == {i: f"the lift {i}" for i in range(30)}
