@@ -6,9 +6,11 @@ similarity is the dot product over shared tokens divided by both norms, and 0
 when either side has no tokens. It is lexical, not semantic.
 
 Every question is compared with every chunk, in numpy and block by block: a task
-counts a block's shared tokens for some questions and passes on only each
-question's best ``top_k`` of the block, from which a per-question window keeps
-the best of all. Neither pairs nor shared tokens are ever rows.
+counts a block's shared tokens for some questions and keeps only each question's
+best ``top_k`` of all blocks that it has read. Chunks lie in a fixed number of
+stripes, so what tasks pass on grows with the questions alone; a per-question
+window keeps the best of all stripes. Neither pairs nor shared tokens are ever
+rows.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ DEFAULT_TOP_K = 1
 SIMILARITY_DECIMALS = 9
 BLOCK = 8192                    # chunks or questions in a packed row
 STRIP = 512                     # question tokens that are counted in a block of chunks at a time
+STRIPES = 32                    # tasks that share the chunks between them for the same questions
 ALWAYS = (1 << 63) - 1
 
 
@@ -99,8 +102,19 @@ class _Postings:
         return out
 
 
-def _search(chunks: DataFrame, questions: DataFrame, keys: list[str], default_k: int) -> DataFrame:
-    """``(question_id, rank, *keys, similarity)`` among the chunks with ``_since <= _asked < _until``."""
+def _keep_best(found: pa.Table) -> pa.Table:
+    """Keep the best ``k`` rows of each question, given by its place ``row``."""
+    chunk = found.column("key").combine_chunks()
+    ordered = pa.table({"row": found.column("row"), "score": np.floor(found.column("similarity").to_numpy() * 10 ** SIMILARITY_DECIMALS + 0.5),
+                        "id": pc.struct_field(chunk, "id").cast(pa.string()), "chunk_index": pc.struct_field(chunk, "chunk_index")})
+    found = found.take(pc.sort_indices(ordered, sort_keys=[("row", "ascending"), ("score", "descending"), ("id", "ascending"), ("chunk_index", "ascending")],
+                                       null_placement="at_start"))
+    row = found.column("row").to_numpy()
+    return found.filter(pa.array(np.arange(len(row)) - np.searchsorted(row, row) < found.column("k").to_numpy()))
+
+
+def _candidates(chunks: DataFrame, questions: DataFrame, keys: list[str], default_k: int) -> DataFrame:
+    """Each question's best chunks of every stripe: ``(question_id, k, *keys, similarity)``."""
     storage.checkpoint_dir(chunks.sparkSession)
     words = lambda text: F.coalesce(tokens(text), F.array().cast("array<string>")).alias("tokens")
     held = _pack(chunks.select(F.struct(*keys).alias("key"), F.col("id").cast("string").alias("_id"), "chunk_index", "_since", "_until",
@@ -108,13 +122,19 @@ def _search(chunks: DataFrame, questions: DataFrame, keys: list[str], default_k:
     # Stored, as every block of questions reads them.
     held = held.select("key", "_since", "_until", F.col("tokens").alias("chunk_tokens"), F.col("norm").alias("chunk_norm")).checkpoint()
     asking = _pack(questions.select("question_id", F.coalesce("top_k", F.lit(default_k)).alias("k"), "_asked", words("question")), ["question_id"])
+    asking = asking.select(F.monotonically_increasing_id().alias("number"), "*")
     schema = T.StructType([questions.schema["question_id"], T.StructField("k", T.IntegerType()),
                            T.StructField("key", held.schema["key"].dataType.elementType), T.StructField("similarity", T.DoubleType())])
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, kept_rows = None, []
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, wanted, asked, words, norm, key, since, until, chunk_words, chunk_norm = (c[i].values for c in batch.columns)
+                if number != batch.column(0)[i].as_py():
+                    for table in kept_rows:
+                        yield from table.select(schema.names).to_batches()
+                    number, kept_rows = batch.column(0)[i].as_py(), []
+                ids, wanted, asked, words, norm, key, since, until, chunk_words, chunk_norm = (c[i].values for c in batch.columns[1:])
                 wanted, asked, norm, since, until, chunk_norm = (c.to_numpy() for c in (wanted, asked, norm, since, until, chunk_norm))
                 postings = _Postings(words.flatten(), chunk_words)
                 ends = np.concatenate([[0], np.cumsum(np.diff(words.offsets.to_numpy()))])
@@ -133,10 +153,19 @@ def _search(chunks: DataFrame, questions: DataFrame, keys: list[str], default_k:
                     kept = (np.take_along_axis(score, top, axis=1) >= 0) & (np.arange(most) < wanted[start:stop, None])
                     row, nth = np.nonzero(kept)
                     found = top[row, nth]
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(row + start)), pa.array(wanted[row + start]), key.take(pa.array(found)),
-                                                      pa.array(near[row, found])], names=schema.names)
+                    kept_rows.append(pa.Table.from_arrays([ids.take(pa.array(row + start)), pa.array(wanted[row + start]), key.take(pa.array(found)),
+                                                           pa.array(near[row, found]), pa.array(row + start)], names=[*schema.names, "row"]))
+                kept_rows = [_keep_best(pa.concat_tables(kept_rows).combine_chunks())] if kept_rows else []
+        for table in kept_rows:
+            yield from table.select(schema.names).to_batches()
 
-    near = asking.crossJoin(held.hint("shuffle_replicate_nl")).mapInArrow(best, schema).select("question_id", "k", "key.*", "similarity")
+    pairs = asking.crossJoin(held.coalesce(STRIPES).hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(best, schema).select("question_id", "k", "key.*", "similarity")
+
+
+def _search(chunks: DataFrame, questions: DataFrame, keys: list[str], default_k: int) -> DataFrame:
+    """``(question_id, rank, *keys, similarity)`` among the chunks with ``_since <= _asked < _until``."""
+    near = _candidates(chunks, questions, keys, default_k)
     w = Window.partitionBy("question_id").orderBy(
         F.round("similarity", SIMILARITY_DECIMALS).desc(), F.col("id").cast("string"), "chunk_index")
     return near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k")).select("question_id", "rank", *keys, "similarity")

@@ -42,3 +42,23 @@ def test_contexts(spark, base):
 
 def test_answers(spark, base):
     assert _rows(retrieval.rag_generate(spark, base)) == {i: f"the lift {i}" for i in range(30)}
+
+
+@pytest.fixture
+def passed_on(monkeypatch):
+    """Numbers of rows that the tasks of each search pass on, with all chunks in one stripe."""
+    monkeypatch.setattr(search, "STRIPES", 1)
+    rows, candidates = [], search._candidates
+
+    def counted(*args):
+        out = candidates(*args)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(search, "_candidates", counted)
+    return rows
+
+
+def test_contexts_pass_on_the_best_of_all_blocks_only(spark, base, passed_on):
+    assert len(_rows(retrieval.aggregate_context(spark, base))) == 30
+    assert passed_on == [30]
