@@ -88,7 +88,8 @@ def find_exemplars(rows: DataFrame, key: str, vector: str, dim: int, group: int
         count = level.count()
         groups = math.ceil(count / group)
         dealt = level.withColumn("_group", F.pmod(F.xxhash64("key", F.lit(groups)), F.lit(groups)))
-        level = dealt.groupBy("_group").applyInArrow(
+        # A group is few bytes but long work, so groups are not put together in one task.
+        level = dealt.repartition(max(groups, 1), "_group").groupBy("_group").applyInArrow(
             lambda table: pa.Table.from_batches(reduce(table.sort_by("key").to_batches())), schema).checkpoint()
         if groups <= 1:
             return level

@@ -81,3 +81,17 @@ def test_no_slopes_give_no_rows(spark, tmp_path):
     for job in (models.birch_clustering, models.affinity_propagation, models.minibatch_kmeans, models.kmeans_grid_search,
                 clusters.cluster_map, clusters.pca_items, clusters.pca_extremes, clusters.recommendation_report):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_groups_are_spread_over_tasks(spark, monkeypatch):
+    tasks, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def counted(frame, *args):
+        out = checkpoint(frame, *args)
+        tasks.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    rows = spark.range(240, numPartitions=2).selectExpr("id", "array(double(id % 7), double(id % 11)) AS v")
+    assert 1 <= exemplars.find_exemplars(rows, "id", "v", 2, group=20).count() <= 20
+    assert tasks[1] == 12
