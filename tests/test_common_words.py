@@ -62,3 +62,8 @@ def passed_on(monkeypatch):
 def test_contexts_pass_on_the_best_of_all_blocks_only(spark, base, passed_on):
     assert len(_rows(retrieval.aggregate_context(spark, base))) == 30
     assert passed_on == [30]
+
+
+def test_stale_answers_pass_on_the_best_of_all_blocks_only(spark, base, passed_on):
+    assert len(_rows(retrieval.stale_answers(spark, base))) == 1
+    assert passed_on == [30, 30]
