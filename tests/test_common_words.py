@@ -72,3 +72,8 @@ def test_stale_answers_pass_on_the_best_of_all_blocks_only(spark, base, passed_o
 def test_prompts_pass_on_the_best_of_all_blocks_only(spark, base, passed_on):
     assert len(_rows(retrieval.build_rag_prompts(spark, base))) == 30
     assert passed_on == [30]
+
+
+def test_answers_pass_on_the_best_of_all_blocks_only(spark, base, passed_on):
+    assert len(_rows(retrieval.rag_generate(spark, base))) == 30
+    assert passed_on == [30]
