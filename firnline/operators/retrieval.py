@@ -34,6 +34,7 @@ SIMILARITY_DECIMALS = 9
 BLOCK = 8192                    # chunks or questions in a packed row
 STRIP = 512                     # question tokens that are counted in a block of chunks at a time
 STRIPES = 32                    # tasks that share the chunks between them for the same questions
+SLOTS = 1 << 20                 # hashes that tell which chunks can be hits
 ALWAYS = (1 << 63) - 1
 
 
@@ -42,8 +43,8 @@ def tokens(col: str) -> F.Column:
 
 
 def _norms(texts: pa.ListArray) -> np.ndarray:
-    """Lengths of the vectors of texts given as lists of tokens."""
-    code = texts.flatten().dictionary_encode()
+    """Lengths of the vectors of texts given as lists of coded tokens."""
+    code = texts.flatten()
     text = np.repeat(np.arange(len(texts)), np.diff(texts.offsets.to_numpy()))
     pairs, counts = np.unique(text * max(len(code.dictionary), 1) + code.indices.to_numpy(), return_counts=True)
     squares = np.bincount(pairs // max(len(code.dictionary), 1), counts.astype(float) ** 2, minlength=len(texts))
@@ -51,20 +52,18 @@ def _norms(texts: pa.ListArray) -> np.ndarray:
 
 
 def _pack(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Pack rows that have ``tokens``, each column to a list, in blocks sorted by ``order``; adds each row's ``norm``."""
-    schema = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in rows.schema]).add("norm", T.ArrayType(T.DoubleType()))
-    at_tokens = rows.columns.index("tokens")
-
+    """Pack rows in compressed blocks sorted by ``order``; their last column, ``tokens``, is coded, and each row's ``norm`` added."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 held = batch.slice(at, BLOCK)
                 held = held.take(pc.sort_indices(held, sort_keys=[(c, "ascending") for c in order], null_placement="at_start"))
-                columns = [*held.columns, pa.array(_norms(held.column(at_tokens)))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names=schema.names)
+                *columns, words = held.columns
+                words = pa.ListArray.from_arrays(words.offsets, words.flatten().dictionary_encode())
+                block = pa.RecordBatch.from_arrays([*columns, words, pa.array(_norms(words))], names=[*held.schema.names, "norm"])
+                yield pa.RecordBatch.from_arrays([pa.array([storage.compress(block)], pa.binary())], names=["block"])
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, "block binary")
 
 
 def _strips(ends: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -80,9 +79,9 @@ def _strips(ends: np.ndarray) -> Iterator[tuple[int, int]]:
 class _Postings:
     """Which chunks of a block hold each token of some questions, and how often."""
 
-    def __init__(self, asked: pa.Array, chunks: pa.ListArray):
-        code = asked.dictionary_encode()
-        found = pc.index_in(chunks.flatten(), value_set=code.dictionary)
+    def __init__(self, code: pa.DictionaryArray, chunks: pa.ListArray):
+        held = chunks.flatten()
+        found = pc.index_in(held.dictionary, value_set=code.dictionary).take(held.indices)
         at = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
         token = found.fill_null(0).to_numpy()[at]
         order = np.argsort(token, kind="stable")
@@ -117,14 +116,13 @@ def _candidates(chunks: DataFrame, questions: DataFrame, keys: list[str], defaul
     """Each question's best chunks of every stripe: ``(question_id, k, *keys, similarity)``."""
     storage.checkpoint_dir(chunks.sparkSession)
     words = lambda text: F.coalesce(tokens(text), F.array().cast("array<string>")).alias("tokens")
-    held = _pack(chunks.select(F.struct(*keys).alias("key"), F.col("id").cast("string").alias("_id"), "chunk_index", "_since", "_until",
-                               words("chunk")), ["_id", "chunk_index"])
     # Stored, as every block of questions reads them.
-    held = held.select("key", "_since", "_until", F.col("tokens").alias("chunk_tokens"), F.col("norm").alias("chunk_norm")).checkpoint()
+    held = _pack(chunks.select(F.struct(*keys).alias("key"), F.col("id").cast("string").alias("_id"), "chunk_index", "_since", "_until",
+                               words("chunk")), ["_id", "chunk_index"]).checkpoint()
     asking = _pack(questions.select("question_id", F.coalesce("top_k", F.lit(default_k)).alias("k"), "_asked", words("question")), ["question_id"])
-    asking = asking.select(F.monotonically_increasing_id().alias("number"), "*")
+    asking = asking.select(F.monotonically_increasing_id().alias("number"), F.col("block").alias("asking"))
     schema = T.StructType([questions.schema["question_id"], T.StructField("k", T.IntegerType()),
-                           T.StructField("key", held.schema["key"].dataType.elementType), T.StructField("similarity", T.DoubleType())])
+                           T.StructField("key", T.StructType([chunks.schema[c] for c in keys])), T.StructField("similarity", T.DoubleType())])
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, kept_rows = None, []
@@ -134,8 +132,10 @@ def _candidates(chunks: DataFrame, questions: DataFrame, keys: list[str], defaul
                     for table in kept_rows:
                         yield from table.select(schema.names).to_batches()
                     number, kept_rows = batch.column(0)[i].as_py(), []
-                ids, wanted, asked, words, norm, key, since, until, chunk_words, chunk_norm = (c[i].values for c in batch.columns[1:])
-                wanted, asked, norm, since, until, chunk_norm = (c.to_numpy() for c in (wanted, asked, norm, since, until, chunk_norm))
+                    ids, *numbers, words, norm = storage.expand(batch.column(1)[i]).columns
+                    wanted, asked, norm = (c.to_numpy() for c in (*numbers, norm))
+                key, _, _, since, until, chunk_words, chunk_norm = storage.expand(batch.column(2)[i]).columns
+                since, until, chunk_norm = (c.to_numpy() for c in (since, until, chunk_norm))
                 postings = _Postings(words.flatten(), chunk_words)
                 ends = np.concatenate([[0], np.cumsum(np.diff(words.offsets.to_numpy()))])
                 for start, stop in _strips(ends):
@@ -191,7 +191,12 @@ def search_as_of(chunks: DataFrame, questions: DataFrame, default_k: int = DEFAU
 
 def contexts(hits: DataFrame, chunks: DataFrame, keys: tuple[str, ...] = ("id", "chunk_index")) -> DataFrame:
     """``(question_id, context)``: hit chunk texts in rank order joined by a line feed."""
-    rows = hits.join(chunks.select(*keys, "chunk"), list(keys))
+    storage.checkpoint_dir(hits.sparkSession)
+    hits = hits.checkpoint()
+    # Texts that nobody asked for are left where they are: a small table of hashes finds most of them.
+    slot = (F.xxhash64(*keys) % SLOTS).alias("_slot")
+    found = chunks.select(*keys, "chunk", slot).join(F.broadcast(hits.select(slot).distinct()), "_slot", "left_semi")
+    rows = hits.join(found.drop("_slot"), list(keys))
     ordered = F.array_sort(F.collect_list(F.struct("rank", "chunk")))
     return rows.groupBy("question_id").agg(
         F.array_join(F.transform(ordered, lambda x: x["chunk"]), "\n").alias("context"))

@@ -55,10 +55,9 @@ def stale_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Only their answers need to be generated again. A context is null if there was no chunk to find.
     """
-    storage.checkpoint_dir(spark)
     versions = documents.all_versions(_feed(spark, base_dir))
     # Stored, so that every version is cut into chunks once for all searches.
-    chunks = chunking.chunk_documents(versions, keep=["since", "until"]).checkpoint()
+    chunks = storage.keep(chunking.chunk_documents(versions, keep=["since", "until"]))
     questions = _questions(spark, base_dir)
     then = retrieval.contexts(retrieval.search_as_of(chunks, questions), chunks, ("id", "since", "chunk_index"))
     current = chunks.where("until IS NULL").select("id", "chunk_index", "chunk")

@@ -24,7 +24,8 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 
 def all_versions(feed: DataFrame) -> DataFrame:
     """``(id, text, since, until)``: every version and when it was current; ``until`` is null for the latest."""
-    once = feed.groupBy("id", F.col("upserted_at").alias("since")).agg(F.first("text").alias("text"))
+    # Dealt by id first: both steps below then find their rows together, and texts are shuffled once.
+    once = feed.repartition("id").groupBy("id", F.col("upserted_at").alias("since")).agg(F.first("text").alias("text"))
     following = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
     return once.select("id", "text", "since", following.alias("until"))
 
