@@ -45,7 +45,8 @@ def vector_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def aggregate_context(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every question, its retrieved chunk texts joined in rank order."""
-    chunks = _chunks(spark, base_dir)
+    # Stored, as both the search and the contexts read them.
+    chunks = storage.keep(_chunks(spark, base_dir))
     hits = retrieval.search(chunks, _questions(spark, base_dir))
     return retrieval.contexts(hits, chunks)
 

@@ -3,9 +3,12 @@
 import os
 from datetime import datetime, timezone
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from firnline import storage
+from firnline.operators import chunking
 from firnline.plans import retrieval
 
 
@@ -37,3 +40,19 @@ def test_stale_answers_store_less_than_the_texts(spark, base):
     before = _used(storage.checkpoint_dir(spark))
     assert retrieval.stale_answers(spark, base).count() == 0
     assert _used(storage.checkpoint_dir(spark)) - before < 400_000     # the texts have 3 MB
+
+
+def test_prompts_cut_documents_into_chunks_once(spark, base, tmp_path, monkeypatch):
+    log, split = str(tmp_path / "log"), chunking.chunk_column
+
+    def logged(size):
+        @F.pandas_udf("string")
+        def seen(texts: pd.Series) -> pd.Series:
+            with open(log, "a") as out:
+                out.write("x" * len(texts))
+            return texts
+        return lambda text: split(size)(seen(text))
+
+    monkeypatch.setattr(chunking, "chunk_column", logged)
+    assert retrieval.build_rag_prompts(spark, base).count() == 20
+    assert os.path.getsize(log) == 400
