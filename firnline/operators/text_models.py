@@ -87,7 +87,8 @@ def generate_answers(prompts: DataFrame, load: Callable[[], Callable] | None = N
             yield pd.DataFrame({"digest": rows["digest"], "answer": answer(rows["messages"])})
 
     digest = F.sha2(F.concat_ws("\n", F.lit(model), F.to_json("messages")), 256)
-    keyed = prompts.select("question_id", "messages", digest.alias("digest"))
+    # Stored, so that prompts are built once for the model and for the answers.
+    keyed = storage.keep(prompts.select("question_id", "messages", digest.alias("digest")))
     new = keyed.groupBy("digest").agg(F.first("messages").alias("messages"))
     schema = "digest string, answer string"
     if store is None:

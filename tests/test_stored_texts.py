@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firnline import storage
-from firnline.operators import chunking
+from firnline.operators import chunking, text_models
 from firnline.plans import retrieval
 
 
@@ -56,3 +56,18 @@ def test_prompts_cut_documents_into_chunks_once(spark, base, tmp_path, monkeypat
     monkeypatch.setattr(chunking, "chunk_column", logged)
     assert retrieval.build_rag_prompts(spark, base).count() == 20
     assert os.path.getsize(log) == 400
+
+
+def test_answers_build_their_prompts_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+
+    @F.udf("string")
+    def content(number):
+        with open(log, "a") as out:
+            out.write("x")
+        return f"Given the context\n:snow {number}\nAnswer the question: snow"
+
+    message = F.struct(F.lit("user").alias("role"), content("id").alias("content"))
+    prompts = spark.range(30).select(F.col("id").alias("question_id"), F.array(message).alias("messages"))
+    assert text_models.generate_answers(prompts).count() == 30
+    assert os.path.getsize(log) == 30
