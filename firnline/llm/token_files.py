@@ -14,12 +14,14 @@ Spark reads can hold them.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ FIRST_SYMBOL = 1 << 24          # symbols from here on are rules; tokenizer ids
 LEAST_USES = 16                 # a pair becomes a rule only if a shard holds it this often
 ROUND_SPAN = 64                 # and, in one round, this part as often as the most frequent pair
 CACHED_PIECES = 1_000_000       # distinct pieces of text whose ids a Python worker remembers
+JOINED = 1000                   # words that the tokenizer gets as one text
+_CODED_SPACE = "\u0120"         # how byte-level vocabularies write a space
 _SPACE = byte_class(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
 _LETTER = byte_class(lambda b: b < 0x80 and chr(b).isalpha())
 _MARK = byte_class(lambda b: 0x20 < b < 0x7F and not chr(b).isalnum())
@@ -74,6 +78,15 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def spaced_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each piece is one space and a word that ends in ASCII: such pieces in a row have the ids that each has alone."""
+    spaces = np.concatenate([[0], np.cumsum(data == 0x20)])[offsets]
+    plain = np.diff(offsets) > 1
+    first, last = offsets[:-1][plain], offsets[1:][plain] - 1
+    plain[plain] = (data[first] == 0x20) & _INK[data[first + 1]] & (_LETTER | _MARK)[data[last]]
+    return plain & (np.diff(spaces) == 1)
+
+
 class Encoder:
     """Encodes text columns, asking the tokenizer once for each distinct piece of text.
 
@@ -84,19 +97,36 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.apart = words_apart(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)    # ids that begin with a space
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(_CODED_SPACE)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all texts in a row and the number of ids of each."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def learn(self, pieces: pa.Array) -> None:
+        """Remember the ids of new pieces; most are words after a space, which are encoded as one text."""
+        together = pa.array(spaced_words(*utf8(pieces)) & self.apart)
+        words, others = pieces.filter(together), pieces.filter(pc.invert(together))
+        data, offsets = utf8(words)
+        bounds = np.append(offsets[:-1:JOINED], len(data))
+        ids, _ = self._ids([data[start:stop].tobytes().decode() for start, stop in zip(bounds, bounds[1:])])
+        sizes = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
+        if len(sizes) != len(words):
+            ids, sizes = self._ids(words.to_pylist())
+        more, more_sizes = self._ids(others.to_pylist())
+        self.known = pa.concat_arrays([self.known, words, others])
+        self.ids = np.concatenate([self.ids, ids, more])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([sizes, more_sizes]))])
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, ``end_id`` after each, and the number of ids of each text."""
@@ -105,14 +135,15 @@ class Encoder:
         bounds = np.append(starts, len(data))
         pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
         if len(self.known) > CACHED_PIECES:
             self.forget()
-        missing = [p for p in distinct if p not in self.known]
-        if missing:
-            self.learn(missing)
-        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        at = at[coded.indices.to_numpy()] if len(distinct) else at
+        at = pc.index_in(coded.dictionary, value_set=self.known)
+        if at.null_count:
+            before = len(self.known)
+            self.learn(coded.dictionary.filter(at.is_null()))
+            new = pc.add(pc.index_in(coded.dictionary, value_set=self.known[before:]), pa.scalar(before, pa.int32()))
+            at = pc.coalesce(at, new)
+        at = at.to_numpy()[coded.indices.to_numpy()]
         sizes = self.ends[at + 1] - self.ends[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(before[-1]) + np.repeat(self.ends[at] - before[:-1], sizes)]
@@ -126,6 +157,8 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
+    # Spark's tasks already fill all cores; the tokenizer's own threads only add work.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -140,8 +173,8 @@ def fold(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     made = 0
     while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        bucket = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).view(np.int64)
-        at = np.flatnonzero((np.bincount(bucket, minlength=1 << 20) >= LEAST_USES)[bucket])
+        bucket = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).view(np.int64)
+        at = np.flatnonzero((np.bincount(bucket, minlength=1 << 18) >= LEAST_USES)[bucket])
         near = pairs[at]
         ordered = np.sort(near)
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])

@@ -5,6 +5,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,3 +68,21 @@ def test_spans_of_stored_documents(spark, tmp_path):
     ids = expected([r[1] for r in rows])
     assert [(r["n_tokens"], r["ids_crc32"]) for r in got] == [
         (len(i), zlib.crc32(np.array(i, "<u4").tobytes())) for i in ids]
+
+
+def test_new_words_are_encoded_together():
+    # Made up: 3,000 different words, and pieces that need an encoding of their own.
+    text = "".join(f" w{i}x" for i in range(3000)) + " é (ö) it's  2  \n x"
+    encoder, given = token_files.Encoder(definition()), []
+    tokenizer = encoder.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    for texts in ([text], [text, None, " new w1x"]):
+        ids, sizes = encoder.encode(pa.array(texts, pa.string()), 0)
+        assert ids.tolist() == sum(expected(texts), []) and sizes.tolist() == [len(i) for i in expected(texts)]
+    assert len(given) < 30
