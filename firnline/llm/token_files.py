@@ -34,7 +34,7 @@ FIRST_SYMBOL = 1 << 24          # symbols from here on are rules; tokenizer ids
 LEAST_USES = 16                 # a pair becomes a rule only if a shard holds it this often
 ROUND_SPAN = 64                 # and, in one round, this part as often as the most frequent pair
 CACHED_PIECES = 1_000_000       # distinct pieces of text whose ids a Python worker remembers
-JOINED = 1000                   # words that the tokenizer gets as one text
+JOINED = 100                    # words that the tokenizer gets as one text
 _CODED_SPACE = "\u0120"         # how byte-level vocabularies write a space
 _SPACE = byte_class(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
 _LETTER = byte_class(lambda b: b < 0x80 and chr(b).isalpha())
