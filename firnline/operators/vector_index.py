@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ TRIALS = 200                    # stored vectors of each length whose true match
 RECALL = 0.97
 BLOCK = 4096                    # vectors in a packed row; lists hold about as many
 MOST_LISTS = 4096
-STRIP = 512                     # queries compared with a block at a time
+STRIP = 128                     # vectors worked on at a time, so that a task needs little memory beside its input
 
 
 def usable(vector: str) -> Column:
@@ -40,8 +41,12 @@ def usable(vector: str) -> Column:
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    out = np.empty(vectors.shape)
+    for at in range(0, len(vectors), STRIP):
+        strip = vectors[at:at + STRIP]
+        scaled = strip / np.abs(strip).max(axis=1, keepdims=True)
+        np.divide(scaled, np.linalg.norm(scaled, axis=1, keepdims=True), out=out[at:at + STRIP])
+    return out
 
 
 def fit_centres(points: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
@@ -75,12 +80,12 @@ class VectorIndex:
                                T.StructField("vectors", T.BinaryType())])
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                dims = batch.column(0).to_numpy()
+            for strip in (batch.slice(at, STRIP) for batch in batches for at in range(0, batch.num_rows, STRIP)):
+                dims = strip.column(0).to_numpy()
                 for dim in np.unique(dims).tolist():
                     if dim not in centres:
                         continue
-                    part = batch.filter(pa.array(dims == dim))
+                    part = strip.filter(pa.array(dims == dim))
                     points = part.column(2).flatten().to_numpy().reshape(-1, dim)
                     nearest = (directions(points) @ centres[dim].T).argmax(axis=1)
                     raw = pa.Array.from_buffers(pa.binary(), len(points), [None, pa.py_buffer(
@@ -95,11 +100,10 @@ class VectorIndex:
                 for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(where)]):
                     for at in range(start, stop, BLOCK):
                         held = batch.slice(at, min(BLOCK, stop - at))
-                        n = held.num_rows
+                        ends = pa.array([0, held.num_rows], pa.int32())
                         yield pa.RecordBatch.from_arrays([
-                            held.column(0)[:1], held.column(1)[:1],
-                            pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), held.column(2)),
-                            pa.array([b"".join(held.column(3).to_pylist())])], names=packed.names)
+                            held.column(0)[:1], held.column(1)[:1], pa.ListArray.from_arrays(ends, held.column(2)),
+                            pc.binary_join(pa.ListArray.from_arrays(ends, held.column(3)), b"")], names=packed.names)
 
         order = ["dim", "list", "key"]
         return (rows.mapInArrow(place, placed).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -121,9 +125,12 @@ class VectorIndex:
                 for i in range(batch.num_rows):
                     dim, keys = batch.column(0)[i].as_py(), batch.column(2)[i].values
                     points = np.frombuffer(batch.column(3)[i].as_buffer()).reshape(-1, dim)
-                    like = directions(points) @ centres[dim].T
-                    read = min(probes.get(dim, like.shape[1]), like.shape[1])
-                    near = like >= np.partition(like, -read, axis=1)[:, -read, None]
+                    lists = len(centres[dim])
+                    read = min(probes.get(dim, lists), lists)
+                    near = np.empty((len(points), lists), bool)
+                    for at in range(0, len(points), STRIP):
+                        like = directions(points[at:at + STRIP]) @ centres[dim].T
+                        near[at:at + STRIP] = like >= np.partition(like, -read, axis=1)[:, -read, None]
                     for number in np.flatnonzero(near.any(axis=0)).tolist():
                         at = np.flatnonzero(near[:, number])
                         yield pa.RecordBatch.from_arrays([
@@ -139,10 +146,10 @@ class VectorIndex:
             for batch in batches:
                 for i in range(batch.num_rows):
                     dim, number, asking, points, keys, vectors = (column[i] for column in batch.columns)
-                    points = directions(np.frombuffer(points.as_buffer()).reshape(-1, dim.as_py()))
+                    points = np.frombuffer(points.as_buffer()).reshape(-1, dim.as_py())
                     vectors = directions(np.frombuffer(vectors.as_buffer()).reshape(-1, dim.as_py()))
                     for at in range(0, len(points), STRIP):
-                        like = points[at:at + STRIP] @ vectors.T
+                        like = directions(points[at:at + STRIP]) @ vectors.T
                         best = np.argpartition(-like, min(most, like.shape[1]) - 1, axis=1)[:, :most]
                         rows = np.repeat(np.arange(len(like)), best.shape[1])
                         yield pa.RecordBatch.from_arrays([

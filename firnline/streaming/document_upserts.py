@@ -70,7 +70,8 @@ def process_micro_batch(batch: DataFrame, root: str, size: int = chunking.DEFAUL
     texts = news.withColumn("digest", F.sha2("text", 256))
     indexed = _read(spark, f"{root}/chunks", CHUNK_SCHEMA).select("id", "digest")
     changed = texts.join(indexed, ["id", "digest"], "left_anti")
-    chunks = chunking.chunk_documents(changed, size, keep=["digest"])
+    # Dealt out anew, so that the model has an even share in each task, and no cutting of texts beside it in memory.
+    chunks = chunking.chunk_documents(changed, size, keep=["digest"]).repartition("id", "chunk_index")
     _add(chunks.withColumn("embedding", text_models.embed_column(load_model)("chunk")), f"{root}/chunks")
     _add(news, f"{root}/collection")
     if len(_portions(spark, f"{root}/collection")) >= MERGE_AT:

@@ -52,3 +52,17 @@ def test_a_stopped_micro_batch_loses_nothing(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(upserts, "_add", add)
         upserts.process_micro_batch(batch, root, size=8)
         check(spark, root, BATCHES[:done + 1])
+
+
+def test_texts_are_cut_and_embedded_in_separate_tasks(spark, tmp_path, monkeypatch):
+    plans, add = [], upserts._add
+
+    def noting(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        add(rows, *args)
+
+    monkeypatch.setattr(upserts, "_add", noting)
+    upserts.process_micro_batch(spark.createDataFrame(BATCHES[0], upserts.FEED_SCHEMA), str(tmp_path / "tables"), 8)
+    embedding, between, cutting = plans[0].partition("ArrowEvalPython")[2].rpartition("ArrowEvalPython")
+    assert between and cutting and "Exchange" in embedding
+    check(spark, str(tmp_path / "tables"), BATCHES[:1])

@@ -1,6 +1,7 @@
 """The vector index against a brute-force cosine, with odd vectors."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -51,6 +52,18 @@ def _by_query(df):
     return out
 
 
+def test_directions_need_little_memory_beside_their_result():
+    vectors = np.random.default_rng(5).normal(size=(4096, 256))
+    tracemalloc.start()
+    try:
+        found = vector_index.directions(vectors)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(found, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    assert most < 1.25 * vectors.nbytes
+
+
 def test_recall_and_exact_search(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "BLOCK", 256)
     rows, odd = _rows()
