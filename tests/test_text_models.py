@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from firnline.operators import text_models
 
 
-def test_a_worker_loads_its_model_once(spark, tmp_path):
+def test_a_worker_loads_its_model_once(spark, tmp_path, monkeypatch):
+    # Workers with another environment are not shared, so none are left over from other tests.
+    monkeypatch.setitem(spark.sparkContext.environment, "FIRNLINE_TEST", "models")
     loads = str(tmp_path / "loads")
 
     def load():
